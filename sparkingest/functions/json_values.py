@@ -22,22 +22,47 @@ def parse_json(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body(x)`` with ``x`` bound to ``value`` once.
+
+    Expressions that inspect a value several times would otherwise repeat the
+    whole expression producing it (the optimizer inlines column aliases), so a
+    parsed document could be parsed dozens of times per row.  Binding it as
+    the single element of an array and transforming that element evaluates
+    it once.
+    """
+    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
+
+
+# Leading word of schema_of_variant's type name -> JSON kind.
+_KIND_BY_TYPE = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "BIGINT": "number",
+    "INT": "number",
+    "SMALLINT": "number",
+    "TINYINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "FLOAT": "number",
+}
+
+
+def _kind_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in _KIND_BY_TYPE.items() for x in kv])
+
+
 def json_kind(v: Column) -> Column:
     """Kind of a VARIANT value: object, array, string, number, boolean or null.
 
     SQL NULL (a missing key or unparseable text) gives SQL NULL; the JSON
-    literal ``null`` gives ``'null'``.
+    literal ``null`` gives ``'null'``.  The value is referenced once.
     """
-    k = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(k.startswith("OBJECT"), F.lit("object"))
-        .when(k.startswith("ARRAY"), F.lit("array"))
-        .when(k == "STRING", F.lit("string"))
-        .when(k == "BOOLEAN", F.lit("boolean"))
-        .when(k == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+    prefix = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    return F.try_element_at(_kind_map(), prefix)
 
 
 def _path(key: str) -> str:
@@ -51,12 +76,27 @@ def get_field(v: Column, key: str) -> Column:
 
 def as_array(v: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL for anything else."""
-    return F.when(json_kind(v) == "array", F.try_variant_get(v, "$", "array<variant>"))
+    return let(v, lambda x: F.when(json_kind(x) == "array", F.try_variant_get(x, "$", "array<variant>")))
 
 
 def as_object_map(v: Column) -> Column:
     """A JSON object as ``map<string,variant>`` (keys exact); NULL for anything else."""
-    return F.when(json_kind(v) == "object", F.try_variant_get(v, "$", "map<string,variant>"))
+    return let(v, lambda x: F.when(json_kind(x) == "object", F.try_variant_get(x, "$", "map<string,variant>")))
+
+
+def _integral(x: Column) -> Column:
+    k = F.schema_of_variant(x)
+    as_long = F.try_variant_get(x, "$", "bigint")
+    as_double = F.try_variant_get(x, "$", "double")
+    is_int = k.isin(*_INT_KINDS)
+    is_number = json_kind(x) == "number"
+    integral = is_int | k.rlike(r"^DECIMAL\(\d+,0\)$") | (is_number & (as_double == F.rint(as_double)))
+    problem = (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(~is_number | ~integral, F.lit("wrong_kind"))
+        .when(as_long.isNull(), F.lit("out_of_range"))
+    )
+    return F.struct(problem.alias("problem"), F.when(problem.isNull(), as_long).alias("value"))
 
 
 def integral_check(v: Column) -> tuple[Column, Column]:
@@ -67,22 +107,8 @@ def integral_check(v: Column) -> tuple[Column, Column]:
     ``'wrong_kind'`` for anything that is not an integral number and
     ``'out_of_range'`` for integral numbers outside signed 64 bits.
     """
-    k = F.schema_of_variant(v)
-    as_long = F.try_variant_get(v, "$", "bigint")
-    as_double = F.try_variant_get(v, "$", "double")
-    is_number = json_kind(v) == "number"
-    integral = (
-        k.isin(*_INT_KINDS)
-        | k.rlike(r"^DECIMAL\(\d+,0\)$")
-        | (is_number & (as_double == F.rint(as_double)))
-    )
-    problem = (
-        F.when(~is_number | ~integral, F.lit("wrong_kind"))
-        .when(k.isin(*_INT_KINDS), F.lit(None).cast("string"))
-        .when(as_long.isNull(), F.lit("out_of_range"))
-    )
-    value = F.when(problem.isNull(), F.when(k.isin(*_INT_KINDS), F.variant_get(v, "$", "bigint")).otherwise(as_long))
-    return problem, value
+    checked = let(v, _integral)
+    return checked["problem"], checked["value"]
 
 
 def integral_value(v: Column) -> Column:
@@ -90,28 +116,32 @@ def integral_value(v: Column) -> Column:
     return integral_check(v)[1]
 
 
+def _truthy(x: Column) -> Column:
+    kind = json_kind(x)
+    return F.coalesce(
+        F.when(kind.isNull() | (kind == "null"), F.lit(False))
+        .when(kind == "boolean", F.try_variant_get(x, "$", "boolean"))
+        .when(kind == "string", F.length(F.try_variant_get(x, "$", "string")) > 0)
+        .when(kind.isin("object", "array"), F.lit(True))
+        .otherwise(F.try_variant_get(x, "$", "double") != 0),
+        F.lit(False),
+    )
+
+
 def js_truthy(v: Column) -> Column:
     """JavaScript truthiness of a VARIANT; a missing value (SQL NULL) is false.
 
     ``null``, ``false``, ``0`` and ``""`` are false; any object or array,
     empty ones included, is true.
     """
-    kind = json_kind(v)
-    return F.coalesce(
-        F.when(kind.isNull() | (kind == "null"), F.lit(False))
-        .when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
-        .when(kind == "string", F.length(F.try_variant_get(v, "$", "string")) > 0)
-        .when(kind.isin("object", "array"), F.lit(True))
-        .otherwise(F.try_variant_get(v, "$", "double") != 0),
-        F.lit(False),
-    )
+    return let(v, _truthy)
 
 
 def variant_string(v: Column) -> Column:
     """The text of a JSON string value, NULL for other kinds."""
-    return F.when(json_kind(v) == "string", F.try_variant_get(v, "$", "string"))
+    return let(v, lambda x: F.when(json_kind(x) == "string", F.try_variant_get(x, "$", "string")))
 
 
 def variant_number(v: Column) -> Column:
     """A JSON number read as double, NULL for other kinds."""
-    return F.when(json_kind(v) == "number", F.try_variant_get(v, "$", "double"))
+    return let(v, lambda x: F.when(json_kind(x) == "number", F.try_variant_get(x, "$", "double")))

@@ -20,6 +20,7 @@ from sparkingest.functions.json_values import (
     integral_check,
     js_truthy,
     json_kind,
+    let,
     parse_json,
     variant_string,
 )
@@ -30,30 +31,35 @@ NULL_DOCUMENT = "null_document"
 PayloadHook = Callable[[Column], Column]
 
 
+def _unwrap_doc(d: Column) -> Column:
+    kind = json_kind(d)
+    error = F.when(d.isNull(), F.lit(MALFORMED)).when(kind == "null", F.lit(NULL_DOCUMENT))
+    envelope = (kind == "object") & js_truthy(get_field(d, "data")) & js_truthy(get_field(d, "attributes"))
+    is_envelope = F.when(error.isNull(), envelope)
+    payload = F.when(is_envelope, get_field(d, "data")).when(error.isNull(), d)
+    return F.struct(
+        d.alias("doc"),
+        error.alias("error"),
+        is_envelope.alias("is_envelope"),
+        payload.alias("payload"),
+        json_kind(payload).alias("payload_kind"),
+    )
+
+
 def unwrap(df: DataFrame, message_col: str = "message") -> DataFrame:
     """Add ``doc``, ``is_envelope``, ``payload``, ``payload_kind`` and ``error``.
 
     ``error`` is ``'malformed'`` for text that is not standard JSON and
     ``'null_document'`` for the JSON literal null; those rows have NULL
-    ``is_envelope``, ``payload`` and ``payload_kind``.
+    ``is_envelope``, ``payload`` and ``payload_kind``.  The text is parsed once.
     """
-    doc = parse_json(F.col(message_col))
-    df = df.withColumn("doc", doc)
-    kind = json_kind(F.col("doc"))
-    error = F.when(F.col("doc").isNull(), F.lit(MALFORMED)).when(kind == "null", F.lit(NULL_DOCUMENT))
-    envelope = (kind == "object") & js_truthy(get_field(F.col("doc"), "data")) & js_truthy(
-        get_field(F.col("doc"), "attributes")
-    )
-    df = df.withColumn("error", error).withColumn("is_envelope", F.when(F.col("error").isNull(), envelope))
-    payload = F.when(F.col("is_envelope"), get_field(F.col("doc"), "data")).when(
-        F.col("error").isNull(), F.col("doc")
-    )
-    return df.withColumn("payload", payload).withColumn("payload_kind", json_kind(F.col("payload")))
+    u = let(parse_json(F.col(message_col)), _unwrap_doc)
+    return df.withColumn("__u", u).select("*", "__u.*").drop("__u")
 
 
 def payload_id(payload: Column) -> Column:
     """The payload's ``id`` when the payload is an object and ``id`` an integral number in 64 bits."""
-    return F.when(json_kind(payload) == "object", integral_check(get_field(payload, "id"))[1])
+    return let(payload, lambda p: F.when(json_kind(p) == "object", integral_check(get_field(p, "id"))[1]))
 
 
 def event_type(doc: Column, is_envelope: Column, payload: Column) -> Column:

@@ -23,6 +23,7 @@ from sparkingest.functions.json_values import (
     get_field,
     integral_check,
     json_kind,
+    let,
     parse_json,
 )
 from sparkingest.functions.schema_docs import TableSchema
@@ -39,8 +40,7 @@ def parse_envelopes(responses: DataFrame, status_col: str = "status", body_col:
     ``data`` is NULL when the body is not a standard JSON object with an array
     under ``data``; ``usable`` says whether it is not NULL.
     """
-    doc = parse_json(F.col(body_col))
-    data = F.when(json_kind(doc) == "object", as_array(get_field(doc, "data")))
+    data = let(parse_json(F.col(body_col)), lambda d: F.when(json_kind(d) == "object", as_array(get_field(d, "data"))))
     return (
         responses.where(F.col(status_col) == 200)
         .withColumnRenamed(status_col, "http_status")
@@ -83,36 +83,41 @@ def explode_elements(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _check_field(elem: Column, name: str, spark_type: str) -> tuple[Column, Column]:
-    """(reason, typed value) for one declared field of an object element."""
-    v = get_field(elem, name)
-    kind = json_kind(v)
+def _field_check(x: Column, spark_type: str) -> Column:
+    """struct(reason, value) for one declared field's VARIANT ``x`` (SQL NULL when missing)."""
+    kind = json_kind(x)
     if spark_type == "bigint":
-        kind_problem, value = integral_check(v)
+        kind_problem, value = integral_check(x)
     elif spark_type == "string":
         kind_problem = F.when(kind != "string", F.lit("wrong_kind"))
-        value = F.try_variant_get(v, "$", "string")
+        value = F.try_variant_get(x, "$", "string")
     elif spark_type == "double":
         kind_problem = F.when(kind != "number", F.lit("wrong_kind"))
-        value = F.try_variant_get(v, "$", "double")
+        value = F.try_variant_get(x, "$", "double")
     elif spark_type.startswith("decimal"):
-        dec = F.try_variant_get(v, "$", spark_type)
+        dec = F.try_variant_get(x, "$", spark_type)
         kind_problem = F.when(kind != "number", F.lit("wrong_kind")).when(dec.isNull(), F.lit("out_of_range"))
         value = dec
     elif spark_type == "boolean":
         kind_problem = F.when(kind != "boolean", F.lit("wrong_kind"))
-        value = F.try_variant_get(v, "$", "boolean")
+        value = F.try_variant_get(x, "$", "boolean")
     else:
-        text = F.try_variant_get(v, "$", "string")
+        text = F.try_variant_get(x, "$", "string")
         converted = F.try_to_binary(text, F.lit("base64")) if spark_type == "binary" else text.try_cast(spark_type)
         kind_problem = F.when((kind != "string") | converted.isNull(), F.lit("wrong_kind"))
         value = converted
     reason = (
-        F.when(v.isNull(), F.lit("missing_field"))
+        F.when(x.isNull(), F.lit("missing_field"))
         .when(kind == "null", F.lit("null_field"))
         .otherwise(kind_problem)
     )
-    return reason, F.when(reason.isNull() | (reason == "out_of_range"), value).cast(spark_type)
+    return F.struct(reason.alias("reason"), F.when(reason.isNull(), value).cast(spark_type).alias("value"))
+
+
+def _check_field(elem: Column, name: str, spark_type: str) -> tuple[Column, Column]:
+    """(reason, typed value) for one declared field of an object element."""
+    checked = let(get_field(elem, name), lambda x: _field_check(x, spark_type))
+    return checked["reason"], checked["value"]
 
 
 def field_violations(elem: Column, schema: TableSchema) -> Column:
@@ -128,8 +133,7 @@ def typed_fields(elem: Column, schema: TableSchema) -> list[Column]:
     """Typed value columns of an object element; NULL where a field fails its check."""
     out = []
     for name, _, spark_type in schema.fields:
-        reason, value = _check_field(elem, name, spark_type)
-        out.append(F.when(reason.isNull(), value).cast(spark_type).alias(name))
+        out.append(_check_field(elem, name, spark_type)[1].alias(name))
     return out
 
 
