@@ -148,6 +148,7 @@ class IncrementalTable(ParquetTable):
 
 
 KEY_BUCKET = "key_bucket"
+NEW_ROW = "__new_row"
 
 
 class KeyedTable(ParquetTable):
@@ -155,8 +156,9 @@ class KeyedTable(ParquetTable):
 
     ``merge`` combines a batch with the current rows of the buckets it
     touches and rewrites just those buckets.  The combine function receives
-    current and new rows together and must return one row per key; when it
-    picks a winner by an ordering, merging the same batch again changes nothing.
+    current and new rows together (column ``__new_row`` is 1 for batch rows)
+    and must return one row per key; when it picks a winner by an ordering,
+    merging the same batch again changes nothing.
     """
 
     def __init__(
@@ -188,8 +190,8 @@ class KeyedTable(ParquetTable):
         touched = sorted(r[0] for r in new.select(KEY_BUCKET).distinct().collect())
         if not touched:
             return
-        current = self._read_bucketed().where(F.col(KEY_BUCKET).isin(touched))
-        merged = combine(current.unionByName(new)).select(*self.names, KEY_BUCKET)
+        current = self._read_bucketed().where(F.col(KEY_BUCKET).isin(touched)).withColumn(NEW_ROW, F.lit(0))
+        merged = combine(current.unionByName(new.withColumn(NEW_ROW, F.lit(1)))).select(*self.names, KEY_BUCKET)
         merged.write.mode("overwrite").partitionBy(KEY_BUCKET).parquet(staging_path)
         staged = self.spark.read.schema(
             T.StructType(self.schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType())])
@@ -216,3 +218,25 @@ def latest_per_key(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataF
         return df.groupBy(*keys).agg(F.max(packed).alias("__w")).select(*keys, "__w.row.*")
 
     return combine
+
+
+def replace_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A combine function where a batch row replaces the current row with the same key."""
+    return latest_per_key(keys, [NEW_ROW])
+
+
+class BatchAppendTable(ParquetTable):
+    """An append-only table written by numbered batches, each into ``batch_id=N``.
+
+    Writing a batch overwrites its own folder, so a batch that is replayed
+    after a failure (as streaming does) replaces its earlier partial output
+    instead of adding rows twice.
+    """
+
+    def read(self) -> DataFrame:
+        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        return self.spark.read.schema(full).parquet(self.path).select(*[F.col(f"`{n}`") for n in self.names])
+
+    def write_batch(self, batch_id: int, rows: DataFrame) -> None:
+        self.create_if_needed()
+        self.conform(rows).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")

@@ -58,7 +58,18 @@ def load_csv_lines(
     names the first such file and line.
     """
     bind = bind_raw if dialect == "raw" else bind_standard
-    bound = bind(prepared_lines(lines), schema, keep=["file_name", "line_no", "line"])
+    text_schema = TableSchema(schema.table_id, tuple((n, d, "string") for n, d, _ in schema.fields))
+    bound = bind(prepared_lines(lines), text_schema, keep=["file_name", "line_no", "line"])
+    if any(t != "string" for _, _, t in schema.fields):
+        # Typed targets: text that does not convert rejects the line.
+        cast = cast_columns(bound.withColumnRenamed("violation", "__bind"), schema)
+        bound = cast.withColumn(
+            "violation",
+            F.coalesce(
+                F.col("__bind"),
+                F.when(F.col("violation").isNotNull(), F.concat(F.lit("not_convertible:"), F.col("violation"))),
+            ),
+        ).drop("__bind")
     if strict:
         first = (
             bound.where(F.col("violation").isNotNull())
@@ -248,12 +259,3 @@ def survey_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line_no"))
         .where(F.col("n") >= 2)
     )
-
-
-SURVEY_DUPLICATE_LINES_SQL = """
-SELECT file_name, line, count(*) AS n, min(line_no) AS first_line_no
-FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM survey_lines)
-WHERE line <> ''
-GROUP BY file_name, line
-HAVING count(*) >= 2
-"""

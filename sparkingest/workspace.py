@@ -8,6 +8,7 @@ executor loses nothing.  No machine-local temporary folder is used.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -19,8 +20,20 @@ class WorkspaceError(RuntimeError):
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder from the session: the checkpoint directory."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder from the session: the checkpoint directory.
+
+    Only a single-machine session (``local[...]`` master) without one gets a
+    fresh temporary folder, set as its checkpoint directory; on a cluster an
+    unset checkpoint directory is an error.
+    """
+    root = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkingest-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise WorkspaceError(
             "no shared work folder: set spark.checkpoint.dir (or call setCheckpointDir) "
