@@ -167,14 +167,19 @@ def survey_value_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimates for suppressed or missing values, learned from published values.
 
     Each row without a numeric value gets the median of published values of
-    the most specific group that has any: same industry, size group, variable
-    and unit across years; else same industry, variable and unit; else same
-    variable and unit.  ``basis`` names the group used and ``n_basis`` its size.
+    the most specific group that has enough of them: same industry, size
+    group, variable and unit across years; else same industry, variable and
+    unit; else same variable and unit.  ``basis`` names the group used and
+    ``n_basis`` its size.
     """
     rows = survey_rows(spark, tables_dir)
     return impute_values(rows.where(F.col("num").isNull()), rows.where(F.col("num").isNotNull()))
 
 
+# A group is used only when it holds at least this many published values;
+# medians of two or three values generalise worse than a broader group's.
+MIN_GROUP_SIZE = 20
+
 IMPUTATION_LEVELS = [
     ("industry_size", ["industry_code", "rme_size_grp", "variable", "unit"]),
     ("industry", ["industry_code", "variable", "unit"]),
@@ -186,8 +191,10 @@ def impute_values(targets: DataFrame, published: DataFrame) -> DataFrame:
     """Fill ``targets`` with group medians of ``published`` at the most specific level available."""
     out = targets
     for name, keys in IMPUTATION_LEVELS:
-        stats = published.groupBy(*keys).agg(
-            F.median("num").alias(f"m_{name}"), F.count(F.lit(1)).alias(f"n_{name}")
+        stats = (
+            published.groupBy(*keys)
+            .agg(F.median("num").alias(f"m_{name}"), F.count(F.lit(1)).alias(f"n_{name}"))
+            .where(F.col(f"n_{name}") >= MIN_GROUP_SIZE)
         )
         out = out.join(stats, keys, "left")
     estimate = F.coalesce(*[F.col(f"m_{n}") for n, _ in IMPUTATION_LEVELS])
