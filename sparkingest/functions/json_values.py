@@ -4,6 +4,12 @@ Every function returns a Column built from built-in expressions, so JSON work
 stays in the JVM and inside whole-stage code generation.  Text is parsed once
 with ``try_parse_json``; invalid JSON (single quotes, unquoted names,
 truncation, duplicate keys) becomes SQL NULL instead of failing the job.
+
+The helpers inspect their argument several times; code generation evaluates
+repeated subexpressions once per row.  Pass them cheap columns -- a column
+reference or a field of one -- and materialize expensive values (a parsed
+document) first with ``evaluate_once``, so expression trees stay small and a
+filter pushed down by the optimizer cannot repeat the parse.
 """
 
 from __future__ import annotations
@@ -22,32 +28,34 @@ def parse_json(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``body(x)`` with ``x`` bound to ``value`` once.
+def evaluate_once(df, value: Column, name: str):
+    """Add ``value`` as column ``name``, computed exactly once per row.
 
-    Expressions that inspect a value several times would otherwise repeat the
-    whole expression producing it (the optimizer inlines column aliases), so a
-    parsed document could be parsed dozens of times per row.  Binding it as
-    the single element of an array and transforming that element evaluates
-    it once.
+    The optimizer pushes filters below projections by substituting column
+    definitions, so a filter on a field of an expensive struct (a parsed
+    document, say) would recompute it.  Producing the value through a
+    one-element ``explode`` (a generator) stops that: filters on its output
+    stay above it.
     """
-    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-# Leading word of schema_of_variant's type name -> JSON kind.
+# First three letters of schema_of_variant's type names -> JSON kind.  The
+# names are OBJECT, ARRAY, STRING, BOOLEAN, VOID, BIGINT, INT, SMALLINT,
+# TINYINT, DECIMAL, DOUBLE and FLOAT; their three-letter prefixes differ.
 _KIND_BY_TYPE = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "BIGINT": "number",
+    "OBJ": "object",
+    "ARR": "array",
+    "STR": "string",
+    "BOO": "boolean",
+    "VOI": "null",
+    "BIG": "number",
     "INT": "number",
-    "SMALLINT": "number",
-    "TINYINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "FLOAT": "number",
+    "SMA": "number",
+    "TIN": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "FLO": "number",
 }
 
 
@@ -61,8 +69,7 @@ def json_kind(v: Column) -> Column:
     SQL NULL (a missing key or unparseable text) gives SQL NULL; the JSON
     literal ``null`` gives ``'null'``.  The value is referenced once.
     """
-    prefix = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
-    return F.try_element_at(_kind_map(), prefix)
+    return F.try_element_at(_kind_map(), F.substring(F.schema_of_variant(v), 1, 3))
 
 
 def _path(key: str) -> str:
@@ -76,12 +83,12 @@ def get_field(v: Column, key: str) -> Column:
 
 def as_array(v: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL for anything else."""
-    return let(v, lambda x: F.when(json_kind(x) == "array", F.try_variant_get(x, "$", "array<variant>")))
+    return F.when(json_kind(v) == "array", F.try_variant_get(v, "$", "array<variant>"))
 
 
 def as_object_map(v: Column) -> Column:
     """A JSON object as ``map<string,variant>`` (keys exact); NULL for anything else."""
-    return let(v, lambda x: F.when(json_kind(x) == "object", F.try_variant_get(x, "$", "map<string,variant>")))
+    return F.when(json_kind(v) == "object", F.try_variant_get(v, "$", "map<string,variant>"))
 
 
 def _integral(x: Column) -> Column:
@@ -90,7 +97,8 @@ def _integral(x: Column) -> Column:
     as_double = F.try_variant_get(x, "$", "double")
     is_int = k.isin(*_INT_KINDS)
     is_number = json_kind(x) == "number"
-    integral = is_int | k.rlike(r"^DECIMAL\(\d+,0\)$") | (is_number & (as_double == F.rint(as_double)))
+    decimal_no_fraction = k.startswith("DECIMAL(") & k.endswith(",0)")
+    integral = is_int | decimal_no_fraction | (is_number & (as_double == F.rint(as_double)))
     problem = (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(~is_number | ~integral, F.lit("wrong_kind"))
@@ -107,7 +115,7 @@ def integral_check(v: Column) -> tuple[Column, Column]:
     ``'wrong_kind'`` for anything that is not an integral number and
     ``'out_of_range'`` for integral numbers outside signed 64 bits.
     """
-    checked = let(v, _integral)
+    checked = _integral(v)
     return checked["problem"], checked["value"]
 
 
@@ -134,14 +142,14 @@ def js_truthy(v: Column) -> Column:
     ``null``, ``false``, ``0`` and ``""`` are false; any object or array,
     empty ones included, is true.
     """
-    return let(v, _truthy)
+    return _truthy(v)
 
 
 def variant_string(v: Column) -> Column:
     """The text of a JSON string value, NULL for other kinds."""
-    return let(v, lambda x: F.when(json_kind(x) == "string", F.try_variant_get(x, "$", "string")))
+    return F.when(json_kind(v) == "string", F.try_variant_get(v, "$", "string"))
 
 
 def variant_number(v: Column) -> Column:
     """A JSON number read as double, NULL for other kinds."""
-    return let(v, lambda x: F.when(json_kind(x) == "number", F.try_variant_get(x, "$", "double")))
+    return F.when(json_kind(v) == "number", F.try_variant_get(v, "$", "double"))

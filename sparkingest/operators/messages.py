@@ -18,9 +18,9 @@ from sparkingest.functions.json_values import (
     as_object_map,
     get_field,
     integral_check,
+    evaluate_once,
     js_truthy,
     json_kind,
-    let,
     parse_json,
     variant_string,
 )
@@ -31,35 +31,31 @@ NULL_DOCUMENT = "null_document"
 PayloadHook = Callable[[Column], Column]
 
 
-def _unwrap_doc(d: Column) -> Column:
-    kind = json_kind(d)
-    error = F.when(d.isNull(), F.lit(MALFORMED)).when(kind == "null", F.lit(NULL_DOCUMENT))
-    envelope = (kind == "object") & js_truthy(get_field(d, "data")) & js_truthy(get_field(d, "attributes"))
-    is_envelope = F.when(error.isNull(), envelope)
-    payload = F.when(is_envelope, get_field(d, "data")).when(error.isNull(), d)
-    return F.struct(
-        d.alias("doc"),
-        error.alias("error"),
-        is_envelope.alias("is_envelope"),
-        payload.alias("payload"),
-        json_kind(payload).alias("payload_kind"),
-    )
-
-
 def unwrap(df: DataFrame, message_col: str = "message") -> DataFrame:
     """Add ``doc``, ``is_envelope``, ``payload``, ``payload_kind`` and ``error``.
 
     ``error`` is ``'malformed'`` for text that is not standard JSON and
     ``'null_document'`` for the JSON literal null; those rows have NULL
-    ``is_envelope``, ``payload`` and ``payload_kind``.  The text is parsed once.
+    ``is_envelope``, ``payload`` and ``payload_kind``.  The text is parsed
+    once, and each step is materialized before the next uses it, so every
+    expression stays small enough for code generation.
     """
-    u = let(parse_json(F.col(message_col)), _unwrap_doc)
-    return df.withColumn("__u", u).select("*", "__u.*").drop("__u")
+    parsed = evaluate_once(df, parse_json(F.col(message_col)), "doc")
+    d = F.col("doc")
+    kind = json_kind(d)
+    error = F.when(d.isNull(), F.lit(MALFORMED)).when(kind == "null", F.lit(NULL_DOCUMENT))
+    envelope = (kind == "object") & js_truthy(get_field(d, "data")) & js_truthy(get_field(d, "attributes"))
+    flagged = evaluate_once(
+        parsed, F.struct(error.alias("error"), F.when(error.isNull(), envelope).alias("is_envelope")), "__e"
+    ).select("*", "__e.*").drop("__e")
+    payload = F.when(F.col("is_envelope"), get_field(d, "data")).when(F.col("error").isNull(), d)
+    with_payload = evaluate_once(flagged, payload, "payload")
+    return with_payload.withColumn("payload_kind", json_kind(F.col("payload")))
 
 
 def payload_id(payload: Column) -> Column:
     """The payload's ``id`` when the payload is an object and ``id`` an integral number in 64 bits."""
-    return let(payload, lambda p: F.when(json_kind(p) == "object", integral_check(get_field(p, "id"))[1]))
+    return F.when(json_kind(payload) == "object", integral_check(get_field(payload, "id"))[1])
 
 
 def event_type(doc: Column, is_envelope: Column, payload: Column) -> Column:

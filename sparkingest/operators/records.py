@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from sparkingest.functions.json_values import (
     as_array,
+    evaluate_once,
     get_field,
     integral_check,
     json_kind,
-    let,
     parse_json,
 )
 from sparkingest.functions.schema_docs import TableSchema
@@ -40,14 +40,11 @@ def parse_envelopes(responses: DataFrame, status_col: str = "status", body_col:
     ``data`` is NULL when the body is not a standard JSON object with an array
     under ``data``; ``usable`` says whether it is not NULL.
     """
-    data = let(parse_json(F.col(body_col)), lambda d: F.when(json_kind(d) == "object", as_array(get_field(d, "data"))))
-    return (
-        responses.where(F.col(status_col) == 200)
-        .withColumnRenamed(status_col, "http_status")
-        .withColumn("data", data)
-        .withColumn("usable", F.col("data").isNotNull())
-        .drop(body_col)
-    )
+    ok = responses.where(F.col(status_col) == 200).withColumnRenamed(status_col, "http_status")
+    parsed = evaluate_once(ok, parse_json(F.col(body_col)), "__doc")
+    doc = F.col("__doc")
+    data = F.when(json_kind(doc) == "object", as_array(get_field(doc, "data")))
+    return evaluate_once(parsed, data, "data").withColumn("usable", F.col("data").isNotNull()).drop(body_col, "__doc")
 
 
 def explode_elements(parsed: DataFrame) -> DataFrame:
@@ -57,28 +54,13 @@ def explode_elements(parsed: DataFrame) -> DataFrame:
     (``'bad_body'`` on the single row of an unusable body, else NULL).  An
     empty array gives no rows.
     """
-    items = F.when(
-        F.col("usable"),
-        F.transform(
-            F.col("data"),
-            lambda x, i: F.struct(
-                i.alias("pos"), x.alias("elem"), F.lit(None).cast("string").alias("error")
-            ),
-        ),
-    ).otherwise(
-        F.array(
-            F.struct(
-                F.lit(None).cast("int").alias("pos"),
-                F.lit(None).cast("variant").alias("elem"),
-                F.lit(BAD_BODY).alias("error"),
-            )
-        )
-    )
+    items = F.when(F.col("usable"), F.col("data")).otherwise(F.array(F.lit(None).cast("variant")))
     return (
-        parsed.withColumn("__item", F.explode(items))
+        parsed.select("*", F.posexplode(items).alias("__pos", "elem"))
         .drop("data")
-        .select("*", "__item.pos", "__item.elem", "__item.error")
-        .drop("__item")
+        .withColumn("pos", F.when(F.col("usable"), F.col("__pos")).cast("int"))
+        .withColumn("error", F.when(~F.col("usable"), F.lit(BAD_BODY)))
+        .drop("__pos")
         .withColumn("elem_kind", json_kind(F.col("elem")))
     )
 
@@ -116,35 +98,83 @@ def _field_check(x: Column, spark_type: str) -> Column:
 
 def _check_field(elem: Column, name: str, spark_type: str) -> tuple[Column, Column]:
     """(reason, typed value) for one declared field of an object element."""
-    checked = let(get_field(elem, name), lambda x: _field_check(x, spark_type))
+    checked = _field_check(get_field(elem, name), spark_type)
     return checked["reason"], checked["value"]
 
 
 def field_violations(elem: Column, schema: TableSchema) -> Column:
-    """``array<struct<field, reason>>`` of every failing declared field, in schema order."""
-    checks = [
-        F.struct(F.lit(name).alias("field"), _check_field(elem, name, spark_type)[0].alias("reason"))
-        for name, _, spark_type in schema.fields
-    ]
-    return F.filter(F.array(*checks), lambda c: c["reason"].isNotNull())
+    """``array<struct<field, reason>>`` of every failing declared field, in schema order.
+
+    A column expression for small inputs and higher-order functions; row
+    pipelines use ``check_elements``, which computes each check once.
+    """
+    reasons = [(name, _check_field(elem, name, t)[0]) for name, _, t in schema.fields]
+    return F.array_compact(
+        F.array(*[F.when(r.isNotNull(), F.struct(F.lit(n).alias("field"), r.alias("reason"))) for n, r in reasons])
+    )
 
 
 def typed_fields(elem: Column, schema: TableSchema) -> list[Column]:
     """Typed value columns of an object element; NULL where a field fails its check."""
-    out = []
-    for name, _, spark_type in schema.fields:
-        out.append(_check_field(elem, name, spark_type)[1].alias(name))
-    return out
+    return [_check_field(elem, name, t)[1].alias(name) for name, _, t in schema.fields]
 
 
 def first_violation(elem: Column, schema: TableSchema) -> Column:
     """``'field:reason'`` for the first failing field, ``'not_object'``, or NULL when accepted."""
-    v = F.try_element_at(field_violations(elem, schema), F.lit(1))
-    return F.when(json_kind(elem) != "object", F.lit(NOT_OBJECT)).otherwise(
-        F.when(v.isNotNull(), F.concat(v["field"], F.lit(":"), v["reason"]))
+    firsts = []
+    for name, _, t in schema.fields:
+        reason = _check_field(elem, name, t)[0]
+        firsts.append(F.when(reason.isNotNull(), F.concat(F.lit(name + ":"), reason)))
+    return F.when(json_kind(elem) != "object", F.lit(NOT_OBJECT)).otherwise(F.coalesce(*firsts))
+
+
+CHECKS = "__checks"
+
+
+def check_elements(df: DataFrame, elem_col: str, schema: TableSchema) -> DataFrame:
+    """Add ``__checks``: per declared field, ``struct(reason, value)`` for the VARIANT in ``elem_col``.
+
+    Each field's value is extracted once and each check computed once (both
+    materialized with ``evaluate_once``), so wide schemas keep small
+    expressions and pushed-down filters do not repeat the work.
+    """
+    elem = F.col(elem_col)
+    out = evaluate_once(df, F.struct(*[get_field(elem, n).alias(n) for n in schema.names]), "__values")
+    # One small materialized step per field keeps each generated method small.
+    for i, (n, _, t) in enumerate(schema.fields):
+        out = evaluate_once(out, _field_check(F.col("__values").getField(n), t), f"__check{i}")
+    checks = F.struct(*[F.col(f"__check{i}").alias(n) for i, n in enumerate(schema.names)])
+    return out.withColumn(CHECKS, checks).drop("__values", *[f"__check{i}" for i in range(len(schema.names))])
+
+
+def _reason(name: str) -> Column:
+    return F.col(CHECKS).getField(name).getField("reason")
+
+
+def checked_violations(schema: TableSchema) -> Column:
+    """Every failing field of ``__checks`` as ``array<struct<field, reason>>``, in schema order."""
+    return F.array_compact(
+        F.array(
+            *[
+                F.when(_reason(n).isNotNull(), F.struct(F.lit(n).alias("field"), _reason(n).alias("reason")))
+                for n in schema.names
+            ]
+        )
     )
 
 
+def checked_first_violation(schema: TableSchema) -> Column:
+    """``'field:reason'`` for the first failing field of ``__checks``, NULL when all pass."""
+    return F.coalesce(
+        *[F.when(_reason(n).isNotNull(), F.concat(F.lit(n + ":"), _reason(n))) for n in schema.names]
+    )
+
+
+def checked_values(schema: TableSchema) -> list[Column]:
+    """Typed columns from ``__checks``; NULL where a field failed."""
+    return [F.col(CHECKS).getField(n).getField("value").alias(n) for n in schema.names]
+
+
 def checked_records(responses: DataFrame, schema: TableSchema) -> DataFrame:
     """Every element of every status-200 response, typed and checked.
 
@@ -153,10 +183,13 @@ def checked_records(responses: DataFrame, schema: TableSchema) -> DataFrame:
     ``violation`` (``'bad_body'``, ``'not_object'``, ``'field:reason'`` or
     NULL for an accepted record).
     """
-    elems = explode_elements(parse_envelopes(responses))
-    elem = F.col("elem")
-    violation = F.when(F.col("error").isNotNull(), F.col("error")).otherwise(first_violation(elem, schema))
-    return elems.select("*", *typed_fields(elem, schema), violation.alias("violation"))
+    elems = check_elements(explode_elements(parse_envelopes(responses)), "elem", schema)
+    violation = (
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(F.col("elem_kind") != "object", F.lit(NOT_OBJECT))
+        .otherwise(checked_first_violation(schema))
+    )
+    return elems.select("*", *checked_values(schema), violation.alias("violation")).drop(CHECKS)
 
 
 def accepted_records(responses: DataFrame, schema: TableSchema) -> DataFrame:

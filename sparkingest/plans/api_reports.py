@@ -24,12 +24,14 @@ from sparkingest.operators.conform import ContractViolation
 from sparkingest.operators.records import (
     BAD_BODY,
     NOT_OBJECT,
+    check_elements,
+    checked_first_violation,
     checked_records,
+    checked_values,
+    checked_violations,
     explode_elements,
-    field_violations,
     first_violation,
     parse_envelopes,
-    typed_fields,
 )
 from sparkingest.plans.api_loads import current_users, versioned_records
 from sparkingest.plans.inputs import read_table, table_schema
@@ -52,19 +54,20 @@ def json_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object elements typed under the USERS schema, with the first violation as 'field:reason'."""
     schema = table_schema(spark, tables_dir, "USERS")
     elems = explode_elements(parse_envelopes(_responses(spark, tables_dir))).where(F.col("elem_kind") == "object")
-    first = F.try_element_at(field_violations(F.col("elem"), schema), F.lit(1))
-    violation = F.when(first.isNotNull(), F.concat(first["field"], F.lit(":"), first["reason"]))
-    return elems.select("response_id", "pos", *typed_fields(F.col("elem"), schema), violation.alias("violation"))
+    checked = check_elements(elems, "elem", schema)
+    return checked.select(
+        "response_id", "pos", *checked_values(schema), checked_first_violation(schema).alias("violation")
+    )
 
 
 def contract_violations(responses: DataFrame, schema) -> DataFrame:
     """Every violation of the schema: bad bodies, non-object elements and each failing field."""
-    elems = explode_elements(parse_envelopes(responses))
-    per_field = F.transform(field_violations(F.col("elem"), schema), lambda c: F.struct(c["field"], c["reason"]))
+    elems = check_elements(explode_elements(parse_envelopes(responses)), "elem", schema)
+    none = F.lit(None).cast("string")
     problems = (
-        F.when(F.col("error").isNotNull(), F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(BAD_BODY).alias("reason"))))
-        .when(F.col("elem_kind") != "object", F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(NOT_OBJECT).alias("reason"))))
-        .otherwise(per_field)
+        F.when(F.col("error").isNotNull(), F.array(F.struct(none.alias("field"), F.lit(BAD_BODY).alias("reason"))))
+        .when(F.col("elem_kind") != "object", F.array(F.struct(none.alias("field"), F.lit(NOT_OBJECT).alias("reason"))))
+        .otherwise(checked_violations(schema))
     )
     return elems.select("response_id", "pos", F.explode(problems).alias("p")).select(
         "response_id", "pos", "p.field", "p.reason"
