@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,7 @@ class ParquetTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._known = False
 
     @property
     def names(self) -> list[str]:
@@ -72,7 +74,10 @@ class ParquetTable:
 
         An existing table keeps its columns and rows, whatever schema it has.
         """
+        if self._known:
+            return False
         existing = read_marker(self.spark, self.path)
+        self._known = True
         if existing is not None:
             self.schema = existing
             return False
@@ -185,14 +190,21 @@ class KeyedTable(ParquetTable):
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], staging_path: str) -> None:
         self.create_if_needed()
-        new = self.conform(batch).withColumn(KEY_BUCKET, self._bucket())
+        new = self.conform(batch).withColumn(KEY_BUCKET, self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(new, combine, staging_path)
+        finally:
+            new.unpersist()
+
+    def _merge(self, new: DataFrame, combine: Callable[[DataFrame], DataFrame], staging_path: str) -> None:
         # At most `buckets` small integers reach the driver.
         touched = sorted(r[0] for r in new.select(KEY_BUCKET).distinct().collect())
         if not touched:
             return
         current = self._read_bucketed().where(F.col(KEY_BUCKET).isin(touched)).withColumn(NEW_ROW, F.lit(0))
         merged = combine(current.unionByName(new.withColumn(NEW_ROW, F.lit(1)))).select(*self.names, KEY_BUCKET)
-        merged.write.mode("overwrite").partitionBy(KEY_BUCKET).parquet(staging_path)
+        # Clustered by bucket, so each bucket folder gets one file per write.
+        merged.repartition(KEY_BUCKET).write.mode("overwrite").partitionBy(KEY_BUCKET).parquet(staging_path)
         staged = self.spark.read.schema(
             T.StructType(self.schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType())])
         ).parquet(staging_path)

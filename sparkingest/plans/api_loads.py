@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +28,7 @@ from sparkingest.functions.schema_docs import TableSchema
 from sparkingest.operators.conform import project_columns
 from sparkingest.operators.records import checked_records, explode_elements, parse_envelopes
 from sparkingest.operators.sinks import IncrementalTable, KeyedTable, ParquetTable, latest_per_key
-from sparkingest.plans.inputs import load_entry, read_table, table_schema
+from sparkingest.plans.inputs import load_entry, read_spread, read_table, table_schema
 from sparkingest.workspace import new_run_dir
 
 
@@ -94,7 +95,15 @@ def load_api_records(
     (stage, then swap; needs ``staging_path``).  The table is created from
     the schema when missing.
     """
-    checked = checked_records(responses, schema)
+    # Checked once, then written to the table and to quarantine.
+    checked = checked_records(responses, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_checked(spark, responses, checked, schema, table, mode, staging_path)
+    finally:
+        checked.unpersist()
+
+
+def _write_checked(spark, responses, checked, schema, table, mode, staging_path) -> LoadResult:
     if mode == "strict":
         first_failed = (
             responses.where(F.col("status") != 200).orderBy("response_id").select("url", "status").limit(1).collect()
@@ -141,7 +150,7 @@ def entry_target(spark: SparkSession, tables_dir: str, entry_name: str, run_dir:
 
 
 def entry_responses(spark: SparkSession, tables_dir: str, entry_name: str) -> DataFrame:
-    return read_table(spark, tables_dir, "api_responses").where(F.col("source_name") == entry_name)
+    return read_spread(spark, tables_dir, "api_responses").where(F.col("source_name") == entry_name)
 
 
 def load_api_users(spark: SparkSession, tables_dir: str, entry_name: str = "users_main") -> DataFrame:
@@ -267,7 +276,7 @@ def upsert_users_from_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "upsert_users_from_api")
     schema = table_schema(spark, tables_dir, "USERS")
     table = KeyedTable(spark, f"{run}/USERS_CURRENT", upsert_schema(schema), ["id"])
-    responses = read_table(spark, tables_dir, "api_responses")
+    responses = read_spread(spark, tables_dir, "api_responses")
     cut = F.lit("2026-04-01 00:00:00").cast("timestamp")
     upsert_users(spark, table, responses.where(F.col("fetched_at") < cut), schema, f"{run}/staging1")
     later = responses.where(F.col("fetched_at") >= cut)
@@ -281,7 +290,7 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "table_append")
     schema = table_schema(spark, tables_dir, "USERS")
     table = ParquetTable(spark, f"{run}/USERS", schema.struct)
-    responses = read_table(spark, tables_dir, "api_responses")
+    responses = read_spread(spark, tables_dir, "api_responses")
     for source in ("users_main", "users_alt", "users_main"):
         batch = checked_records(responses.where(F.col("source_name") == source), schema)
         table.append(batch.where(F.col("violation").isNull()).select(*schema.names))
@@ -297,7 +306,7 @@ def table_truncate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "table_truncate_load")
     schema = table_schema(spark, tables_dir, "USERS")
     table = ParquetTable(spark, f"{run}/USERS", schema.struct)
-    accepted = checked_records(read_table(spark, tables_dir, "api_responses"), schema).where(
+    accepted = checked_records(read_spread(spark, tables_dir, "api_responses"), schema).where(
         F.col("violation").isNull()
     )
     table.append(accepted.select(*schema.names))
@@ -317,7 +326,7 @@ def table_truncate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_by_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records carrying extra keys in another column order, projected to USERS by name."""
     schema = table_schema(spark, tables_dir, "USERS")
-    checked = checked_records(read_table(spark, tables_dir, "api_responses"), schema).where(
+    checked = checked_records(read_spread(spark, tables_dir, "api_responses"), schema).where(
         F.col("violation").isNull()
     )
     wide = checked.select(

@@ -34,12 +34,12 @@ from sparkingest.operators.records import (
     parse_envelopes,
 )
 from sparkingest.plans.api_loads import current_users, versioned_records
-from sparkingest.plans.inputs import read_table, table_schema
+from sparkingest.plans.inputs import read_spread, read_table, table_schema
 from sparkingest.functions.time_buckets import utc_date
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "api_responses")
+    return read_spread(spark, tables_dir, "api_responses")
 
 
 def json_envelope_explode(spark: SparkSession, tables_dir: str) -> DataFrame:

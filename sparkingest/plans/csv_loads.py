@@ -10,7 +10,8 @@ The whole load is a narrow scan-project-write stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +21,7 @@ from sparkingest.operators.conform import cast_columns
 from sparkingest.operators.csv_lines import bind_raw, bind_standard, clean_line, matching_files
 from sparkingest.operators.sinks import IncrementalTable, ParquetTable
 from sparkingest.plans.api_loads import LoadRejected, LoadResult
-from sparkingest.plans.inputs import load_entry, read_table, table_schema
+from sparkingest.plans.inputs import load_entry, read_spread, read_table, table_schema
 from sparkingest.workspace import new_run_dir
 
 LINE_QUARANTINE_SCHEMA = T.StructType(
@@ -34,7 +35,7 @@ LINE_QUARANTINE_SCHEMA = T.StructType(
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "survey_lines")
+    return read_spread(spark, tables_dir, "survey_lines")
 
 
 def prepared_lines(lines: DataFrame) -> DataFrame:
@@ -70,6 +71,14 @@ def load_csv_lines(
                 F.when(F.col("violation").isNotNull(), F.concat(F.lit("not_convertible:"), F.col("violation"))),
             ),
         ).drop("__bind")
+    bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_bound(spark, bound, schema, table, strict)
+    finally:
+        bound.unpersist()
+
+
+def _write_bound(spark: SparkSession, bound: DataFrame, schema: TableSchema, table: ParquetTable, strict: bool) -> LoadResult:
     if strict:
         first = (
             bound.where(F.col("violation").isNotNull())

@@ -25,6 +25,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows need CPU-heavy work (parsing JSON or CSV text).
+
+    When the scan yields fewer partitions than the cluster has cores -- a
+    small table in few files or row groups -- the rows are spread round-robin
+    over as many partitions as cores.  A large table already scans in many
+    splits and is returned unchanged, so no shuffle is added at scale.
+    """
+    df = read_table(spark, tables_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class LoadEntry:
     name: str

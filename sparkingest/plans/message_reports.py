@@ -27,14 +27,14 @@ from sparkingest.operators.messages import (
 )
 from sparkingest.operators.ordered import prefix_max
 from sparkingest.plans.api_loads import versioned_records
-from sparkingest.plans.inputs import read_table, table_schema
+from sparkingest.plans.inputs import read_spread, read_table, table_schema
 from sparkingest.workspace import new_run_dir
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "messages")
+    return read_spread(spark, tables_dir, "messages")
 
 
 def message_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def status_asof_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``prefix_max`` computes per (user, day) with a carry across days.
     """
     schema = table_schema(spark, tables_dir, "USERS")
-    versions = versioned_records(read_table(spark, tables_dir, "api_responses"), schema).select(
+    versions = versioned_records(read_spread(spark, tables_dir, "api_responses"), schema).select(
         "id",
         F.col("last_fetched_at").alias("t"),
         F.lit(0).alias("side"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkingest.functions.numbers import is_suppressed, to_decimal
 from sparkingest.operators.csv_lines import bind_standard
 from sparkingest.plans.csv_loads import prepared_lines
-from sparkingest.plans.inputs import read_table, table_schema
+from sparkingest.plans.inputs import read_spread, read_table, table_schema
 
 # Business size groups that get their own pivot column, with the column names.
 SIZE_GROUP_COLUMNS = [
@@ -38,7 +38,7 @@ INCOME_VARIABLE = "Total income"
 def survey_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard-CSV survey rows of all files, with ``file_name``, ``line_no``, ``num`` and ``suppressed``."""
     schema = table_schema(spark, tables_dir, "ENTERPRISE_SURVEY")
-    lines = prepared_lines(read_table(spark, tables_dir, "survey_lines"))
+    lines = prepared_lines(read_spread(spark, tables_dir, "survey_lines"))
     rows = bind_standard(lines, schema, keep=["file_name", "line_no"]).where(F.col("violation").isNull())
     return rows.select(
         "file_name",
