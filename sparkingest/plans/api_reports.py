@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkingest.functions.json_values import (
@@ -35,7 +35,8 @@ from sparkingest.operators.records import (
 )
 from sparkingest.plans.api_loads import current_users, versioned_records
 from sparkingest.plans.inputs import read_spread, read_table, table_schema
-from sparkingest.functions.time_buckets import utc_date
+from sparkingest.functions.time_buckets import MICROS_PER_DAY, floor_to, utc_date
+from sparkingest.operators.ordered import prefix_max
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,22 +113,25 @@ def email_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every change of a user's status between consecutive fetched versions."""
+    """Every change of a user's status between consecutive fetched versions.
+
+    The previous version of each record is the largest earlier version of the
+    same id by (fetched_at, response_id, pos), found with ``prefix_max`` over
+    (id, fetch day) so a user present in every page never lands whole in one
+    task.
+    """
     schema = table_schema(spark, tables_dir, "USERS")
     versions = versioned_records(_responses(spark, tables_dir), schema)
-    w = Window.partitionBy("id").orderBy("last_fetched_at", "last_response_id", "pos")
-    prev = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
-    return (
-        versions.select("id", "last_response_id", "last_fetched_at", "status", prev.alias("old"), first.alias("first"))
-        .where(~F.col("first") & ~F.col("status").eqNullSafe(F.col("old")))
-        .select(
-            "id",
-            F.col("last_response_id").alias("response_id"),
-            F.col("last_fetched_at").alias("changed_at"),
-            F.col("old").alias("old_status"),
-            F.col("status").alias("new_status"),
-        )
+    order = [F.col("last_fetched_at"), F.col("last_response_id"), F.col("pos")]
+    version = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], F.col("status").alias("status"))
+    day = floor_to(F.col("last_fetched_at"), MICROS_PER_DAY)
+    with_prev = prefix_max(versions, ["id"], day, order, version, "prev", include_current=False)
+    return with_prev.where(F.col("prev").isNotNull() & ~F.col("status").eqNullSafe(F.col("prev.status"))).select(
+        "id",
+        F.col("last_response_id").alias("response_id"),
+        F.col("last_fetched_at").alias("changed_at"),
+        F.col("prev.status").alias("old_status"),
+        F.col("status").alias("new_status"),
     )
 
 

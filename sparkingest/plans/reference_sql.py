@@ -60,6 +60,24 @@ LOAD_API_USERS_SQL = _API_RECORDS + """
 SELECT id, name, email, gender, status FROM accepted WHERE source_name = 'users_main'
 """
 
+USER_STATUS_HISTORY_SQL = _API_RECORDS + """
+SELECT id, response_id, changed_at, old_status, new_status FROM (
+  SELECT id, response_id, fetched_at AS changed_at, status AS new_status,
+         lag(status) OVER (PARTITION BY id ORDER BY fetched_at, response_id, pos) AS old_status,
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at, response_id, pos) AS rn
+  FROM accepted
+) WHERE rn > 1 AND old_status IS DISTINCT FROM new_status
+"""
+
+LOAD_API_USERS_REPLACE_SQL = _API_RECORDS + """
+SELECT a.id, a.name, a.email, a.gender, a.status
+FROM accepted a
+JOIN (
+  SELECT url, arg_max(response_id, (fetched_at, response_id)) AS response_id
+  FROM usable WHERE source_name = 'users_main' GROUP BY url
+) c ON a.response_id = c.response_id
+"""
+
 TABLE_APPEND_SQL = _API_RECORDS + """
 SELECT id, name, email, gender, status FROM accepted WHERE source_name = 'users_main'
 UNION ALL
