@@ -8,8 +8,8 @@ nine decimals, and *suppressed* when it is exactly ``C``.  Sums are exact
 
 Aggregations are hash aggregations with map-side partial aggregation, so the
 large industry ``G`` (about a fifth of all lines) is pre-reduced before any
-shuffle.  Per-group medians are exact ``percentile`` aggregations whose
-buffers hold one entry per distinct value, not per row.
+shuffle.  Per-group medians are exact but never hold a group in one buffer
+(``operators.quantiles.group_median``).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkingest.functions.numbers import is_suppressed, to_decimal
 from sparkingest.operators.csv_lines import bind_standard
+from sparkingest.operators.quantiles import group_median
 from sparkingest.plans.csv_loads import prepared_lines
 from sparkingest.plans.inputs import read_spread, read_table, table_schema
 
@@ -150,10 +151,11 @@ def survey_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
 def survey_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values whose robust score 0.6745 * (value - median) / MAD exceeds 3.5 in their group."""
     keys = ["industry_code", "variable", "unit"]
-    rows = survey_rows(spark, tables_dir).where(F.col("num").isNotNull())
-    med = rows.groupBy(*keys).agg(F.median("num").alias("m"))
+    # Parsed once and checkpointed: the rows feed two medians and the final scores.
+    rows = survey_rows(spark, tables_dir).where(F.col("num").isNotNull()).checkpoint()
+    med = group_median(rows, keys, "num", "m")
     dev = rows.join(med, keys).withColumn("dev", F.abs(F.col("num") - F.col("m")))
-    mad = dev.groupBy(*keys).agg(F.median("dev").alias("mad"))
+    mad = group_median(dev, keys, "dev", "mad")
     score = F.lit(0.6745) * (F.col("num") - F.col("m")).cast("double") / F.col("mad").cast("double")
     return (
         dev.join(mad.where(F.col("mad") > 0), keys)
@@ -172,7 +174,7 @@ def survey_value_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     unit; else same variable and unit.  ``basis`` names the group used and
     ``n_basis`` its size.
     """
-    rows = survey_rows(spark, tables_dir)
+    rows = survey_rows(spark, tables_dir).checkpoint()
     return impute_values(rows.where(F.col("num").isNull()), rows.where(F.col("num").isNotNull()))
 
 
@@ -191,10 +193,9 @@ def impute_values(targets: DataFrame, published: DataFrame) -> DataFrame:
     """Fill ``targets`` with group medians of ``published`` at the most specific level available."""
     out = targets
     for name, keys in IMPUTATION_LEVELS:
-        stats = (
-            published.groupBy(*keys)
-            .agg(F.median("num").alias(f"m_{name}"), F.count(F.lit(1)).alias(f"n_{name}"))
-            .where(F.col(f"n_{name}") >= MIN_GROUP_SIZE)
+        sizes = published.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"n_{name}"))
+        stats = group_median(published, keys, "num", f"m_{name}").join(sizes, keys).where(
+            F.col(f"n_{name}") >= MIN_GROUP_SIZE
         )
         out = out.join(stats, keys, "left")
     estimate = F.coalesce(*[F.col(f"m_{n}") for n, _ in IMPUTATION_LEVELS])
