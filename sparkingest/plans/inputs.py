@@ -33,10 +33,14 @@ def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     over as many partitions as cores.  A large table already scans in many
     splits and is returned unchanged, so no shuffle is added at scale.
     """
-    df = read_table(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    return spread(read_table(spark, tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch DataFrame round-robin over all cores when it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        return df.repartition(cores)
     return df
 
 

@@ -18,6 +18,7 @@ from sparkingest.functions.schema_docs import TableSchema
 from sparkingest.operators.csv_lines import bind_raw, glob_regex
 from sparkingest.operators.sinks import BatchAppendTable
 from sparkingest.plans.csv_loads import LINE_QUARANTINE_SCHEMA, prepared_lines
+from sparkingest.plans.inputs import spread
 from sparkingest.sources.files import numbered_lines
 from sparkingest.streaming.message_streams import run_to_end
 
@@ -48,7 +49,7 @@ def stream_csv_landing(
     regex = glob_regex(pattern)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered_lines(batch, root).where(F.col("file_name").rlike(regex))
+        lines = spread(numbered_lines(batch, root).where(F.col("file_name").rlike(regex)))
         bound = bind_raw(prepared_lines(lines), schema, keep=["file_name", "line_no", "line"]).persist()
         try:
             table.write_batch(batch_id, bound.where(F.col("violation").isNull()))
