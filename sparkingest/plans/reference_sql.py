@@ -56,6 +56,38 @@ current_users AS (
 )
 """
 
+JSON_ENVELOPE_EXPLODE_SQL = _API_RECORDS + """
+SELECT response_id, CAST(pos AS INTEGER) AS pos,
+       CASE kind WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                 WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS elem_kind,
+       CASE WHEN kind = 'OBJECT' THEN id END AS id,
+       NULL AS error
+FROM typed
+UNION ALL
+SELECT response_id, NULL, NULL, NULL, 'bad_body'
+FROM api_responses
+WHERE status = 200 AND response_id NOT IN (SELECT response_id FROM usable)
+"""
+
+API_FETCH_HEALTH_SQL = _API_RECORDS + """,
+per_response AS (
+  SELECT r.response_id, r.source_name, CAST(timezone('UTC', r.fetched_at) AS DATE) AS fetch_date, r.status,
+         u.response_id IS NOT NULL AS usable,
+         coalesce(e.n, 0) AS n_records, coalesce(a.n, 0) AS n_accepted
+  FROM api_responses r
+  LEFT JOIN usable u USING (response_id)
+  LEFT JOIN (SELECT response_id, count(*) AS n FROM elems GROUP BY 1) e USING (response_id)
+  LEFT JOIN (SELECT response_id, count(*) AS n FROM accepted GROUP BY 1) a USING (response_id)
+)
+SELECT source_name, fetch_date, count(*) AS n_fetches,
+       count(*) FILTER (WHERE status <> 200) AS n_failed,
+       count(*) FILTER (WHERE status = 200 AND NOT usable) AS n_bad_body,
+       count(*) FILTER (WHERE usable AND n_records = 0) AS n_empty,
+       CAST(sum(CASE WHEN usable THEN n_records ELSE 0 END) AS BIGINT) AS n_records,
+       CAST(sum(CASE WHEN usable THEN n_records - n_accepted ELSE 0 END) AS BIGINT) AS n_rejected
+FROM per_response GROUP BY 1, 2
+"""
+
 LOAD_API_USERS_SQL = _API_RECORDS + """
 SELECT id, name, email, gender, status FROM accepted WHERE source_name = 'users_main'
 """
