@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 from sparkingest.functions.json_values import get_field
 from sparkingest.functions.schema_docs import TableSchema
 from sparkingest.operators.conform import project_columns
-from sparkingest.operators.records import checked_records, explode_elements, parse_envelopes
+from sparkingest.operators.records import checked_records, parse_envelopes
 from sparkingest.operators.sinks import IncrementalTable, KeyedTable, ParquetTable, latest_per_key
-from sparkingest.plans.inputs import load_entry, read_spread, read_table, table_schema
+from sparkingest.plans.inputs import load_entry, read_spread, table_schema
 from sparkingest.workspace import new_run_dir
 
 

@@ -21,7 +21,7 @@ from sparkingest.operators.conform import cast_columns
 from sparkingest.operators.csv_lines import bind_raw, bind_standard, clean_line, matching_files
 from sparkingest.operators.sinks import IncrementalTable, ParquetTable
 from sparkingest.plans.api_loads import LoadRejected, LoadResult
-from sparkingest.plans.inputs import load_entry, read_spread, read_table, table_schema
+from sparkingest.plans.inputs import load_entry, read_spread, table_schema
 from sparkingest.workspace import new_run_dir
 
 LINE_QUARANTINE_SCHEMA = T.StructType(

@@ -27,7 +27,7 @@ from sparkingest.operators.messages import (
 )
 from sparkingest.operators.ordered import prefix_max
 from sparkingest.plans.api_loads import versioned_records
-from sparkingest.plans.inputs import read_spread, read_table, table_schema
+from sparkingest.plans.inputs import read_spread, table_schema
 from sparkingest.workspace import new_run_dir
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000

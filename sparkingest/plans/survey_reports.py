@@ -21,7 +21,7 @@ from sparkingest.functions.numbers import is_suppressed, to_decimal
 from sparkingest.operators.csv_lines import bind_standard
 from sparkingest.operators.quantiles import group_median
 from sparkingest.plans.csv_loads import prepared_lines
-from sparkingest.plans.inputs import read_spread, read_table, table_schema
+from sparkingest.plans.inputs import read_spread, table_schema
 
 # Business size groups that get their own pivot column, with the column names.
 SIZE_GROUP_COLUMNS = [
