@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,25 @@ def increment_k_hook(payload: Column) -> Column:
     return F.when(k.isNotNull(), F.to_variant_object(new_map)).otherwise(payload)
 
 
+def pandas_text_hook(fn) -> PayloadHook:
+    """Turn a function over a pandas Series of JSON texts into a payload hook.
+
+    The payload goes to ``fn`` as JSON text in Arrow batches (a pandas UDF)
+    and its result is parsed back; for logic that built-in expressions cannot
+    state.  ``fn`` must return one JSON text per input (or None to keep the
+    payload unchanged).
+    """
+    @F.pandas_udf("string")
+    def run(texts: pd.Series) -> pd.Series:
+        return fn(texts)
+
+    def hook(payload: Column) -> Column:
+        out = run(F.to_json(payload))
+        return F.when(out.isNull(), payload).otherwise(F.parse_json(out))
+
+    return hook
+
+
 def apply_hook(df: DataFrame, hook: PayloadHook = identity_hook) -> DataFrame:
     """Replace each parsed message's payload by ``hook(payload)`` and re-serialise it.
 

@@ -35,11 +35,25 @@ class FetchFailed(RuntimeError):
 Transport = Callable[[str], tuple]
 
 
-def http_transport(headers: dict[str, str] | None = None, timeout: float = 30.0) -> Transport:
-    """GET with ``urllib``; ``file://`` addresses return their bytes with status 200."""
+# Statuses worth asking again for: rate limiting and temporary server trouble.
+RETRY_STATUSES = (429, 500, 502, 503, 504)
+
+
+def http_transport(
+    headers: dict[str, str] | None = None,
+    timeout: float = 30.0,
+    retries: int = 0,
+    backoff: float = 0.5,
+) -> Transport:
+    """GET with ``urllib``; ``file://`` addresses return their bytes with status 200.
+
+    With ``retries`` > 0, a network error or a status in ``RETRY_STATUSES`` is
+    tried again up to that many times, waiting ``backoff * 2**attempt``
+    seconds; the last answer (or error) stands.
+    """
     hdrs = {"accept": "application/json", **(headers or {})}
 
-    def get(url: str) -> tuple:
+    def once(url: str) -> tuple:
         import urllib.error
         import urllib.request
 
@@ -51,6 +65,23 @@ def http_transport(headers: dict[str, str] | None = None, timeout: float = 30.0)
         except urllib.error.HTTPError as e:
             return int(e.code), e.headers.get("content-type") if e.headers else None, e.read() or None
 
+    def get(url: str) -> tuple:
+        import time
+
+        for attempt in range(retries + 1):
+            last = attempt == retries
+            try:
+                answer = once(url)
+            except OSError:
+                if last:
+                    raise
+                time.sleep(backoff * 2**attempt)
+                continue
+            if answer[0] not in RETRY_STATUSES or last:
+                return answer
+            time.sleep(backoff * 2**attempt)
+        raise RuntimeError("unreachable")
+
     return get
 
 

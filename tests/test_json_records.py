@@ -84,3 +84,23 @@ def test_transform_hook(spark):
     assert out[2] == {"k": "no"}
     identity = [json.loads(r.message_out) for r in apply_hook(unwrap(df)).collect()]
     assert identity == [json.loads(m) for m in msgs]
+
+
+def test_pandas_text_hook(spark):
+    import json
+
+    import pandas as pd
+
+    from sparkingest.operators.messages import pandas_text_hook
+
+    def tag(texts: pd.Series) -> pd.Series:
+        out = []
+        for t in texts:
+            doc = json.loads(t) if t is not None else None
+            out.append(json.dumps({**doc, "seen": True}) if isinstance(doc, dict) else None)
+        return pd.Series(out)
+
+    msgs = ['{"data":{"k":1},"attributes":{"type":"t"}}', '{"k":2}', '"text"']
+    df = spark.createDataFrame([(m,) for m in msgs], "message string")
+    out = [json.loads(r.message_out) for r in apply_hook(unwrap(df), pandas_text_hook(tag)).collect()]
+    assert out == [{"data": {"k": 1, "seen": True}, "attributes": {"type": "t"}}, {"k": 2, "seen": True}, "text"]

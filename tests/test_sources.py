@@ -50,3 +50,38 @@ def test_file_addresses_with_default_transport(spark):
     df = spark.createDataFrame(paths, "page int, url string").repartition(3)
     rows = fetch_responses(df, transport=http_transport(), keep=["page"]).collect()
     assert sorted((r.page, json.loads(r.body)["data"][0]["id"], r.status) for r in rows) == [(i, i, 200) for i in range(5)]
+
+
+def test_retry_turns_temporary_failure_into_success(spark, monkeypatch):
+    import urllib.request
+
+    from sparkingest.sources import rest
+
+    calls = {"n": 0}
+
+    class Answer:
+        status = 200
+        headers = {"content-type": "application/json"}
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return b'{"data":[]}'
+
+    def flaky(request, timeout):
+        calls["n"] += 1
+        if calls["n"] < 3:
+            raise OSError("connection reset")
+        return Answer()
+
+    monkeypatch.setattr(urllib.request, "urlopen", flaky)
+    get = rest.http_transport(retries=3, backoff=0)
+    assert get("http://example.invalid/users") == (200, "application/json", b'{"data":[]}')
+    assert calls["n"] == 3
+    calls["n"] = -10
+    with pytest.raises(OSError):
+        rest.http_transport(retries=1, backoff=0)("http://example.invalid/users")
