@@ -88,6 +88,44 @@ SELECT source_name, fetch_date, count(*) AS n_fetches,
 FROM per_response GROUP BY 1, 2
 """
 
+CRM_SYNC_UPSERT_SQL = _API_RECORDS + """
+SELECT coalesce(c.id, m.user_id) AS user_id,
+       CASE WHEN c.id IS NOT NULL THEN c.name ELSE m.full_name END AS full_name,
+       CASE WHEN c.id IS NOT NULL THEN regexp_replace(c.email, '^\s+|\s+$', '', 'g') ELSE m.email END AS email,
+       CASE WHEN c.id IS NOT NULL THEN upper(substr(c.gender, 1, 1)) ELSE m.gender END AS gender,
+       CASE WHEN c.id IS NOT NULL THEN lower(c.status) ELSE m.status END AS status,
+       CASE WHEN c.id IS NOT NULL THEN coalesce(m.created_at, c.fetched_at) ELSE m.created_at END AS created_at,
+       CASE WHEN c.id IS NOT NULL THEN c.fetched_at ELSE m.updated_at END AS updated_at
+FROM current_users c FULL OUTER JOIN crm_users m ON c.id = m.user_id
+"""
+
+RECONCILE_API_CRM_SQL = _API_RECORDS + """,
+api AS (
+  SELECT id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e, upper(substr(gender, 1, 1)) AS g,
+         name AS n, lower(status) AS s
+  FROM current_users
+),
+crm AS (
+  SELECT user_id AS id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e, gender AS g,
+         full_name AS n, lower(status) AS s
+  FROM crm_users
+),
+both_sides AS (
+  SELECT coalesce(a.id, c.id) AS id, a.id IS NOT NULL AS in_api, c.id IS NOT NULL AS in_crm,
+         concat_ws(',',
+           CASE WHEN a.e IS DISTINCT FROM c.e THEN 'email' END,
+           CASE WHEN a.g IS DISTINCT FROM c.g THEN 'gender' END,
+           CASE WHEN a.n IS DISTINCT FROM c.n THEN 'name' END,
+           CASE WHEN a.s IS DISTINCT FROM c.s THEN 'status' END) AS diffs
+  FROM api a FULL OUTER JOIN crm c ON a.id = c.id
+)
+SELECT id,
+       CASE WHEN NOT in_crm THEN 'api_only' WHEN NOT in_api THEN 'crm_only'
+            WHEN diffs = '' THEN 'match' ELSE 'differs' END AS category,
+       CASE WHEN in_api AND in_crm AND diffs <> '' THEN diffs END AS diff_fields
+FROM both_sides
+"""
+
 LOAD_API_USERS_SQL = _API_RECORDS + """
 SELECT id, name, email, gender, status FROM accepted WHERE source_name = 'users_main'
 """
