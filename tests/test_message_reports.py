@@ -138,3 +138,54 @@ def test_amount_stats(spark):
         r = got[key]
         assert r.n == len(vals) and r.min_amount == min(vals) and r.max_amount == max(vals)
         assert r.sum_amount == pytest.approx(sum(vals)) and r.avg_amount == pytest.approx(sum(vals) / len(vals))
+
+
+def _user_messages(scale):
+    out = []
+    for m, p, r, text, a in earliest(rows_of(scale)).values():
+        u = unwrap(text)
+        if u and isinstance(u[2], dict):
+            uid = integral(u[2].get("id"))
+            if uid is not None:
+                out.append((m, uid, p))
+    return out
+
+
+def test_user_sessions(spark):
+    by_user = defaultdict(list)
+    for _, uid, p in _user_messages("sf0.01"):
+        by_user[uid].append(p)
+    want = set()
+    for uid, times in by_user.items():
+        times.sort()
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if (t - prev).total_seconds() > 1800:
+                want.add((uid, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        want.add((uid, start, prev, n))
+    got = {tuple(r) for r in message_reports.user_sessions(spark, data_dir("sf0.01")).collect()}
+    assert got == want
+
+
+def test_status_asof(spark):
+    from sparkingest.plans import reference_sql
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW api_responses AS SELECT * FROM read_parquet('{os.path.join(data_dir('sf0.01'), 'api_responses.parquet')}')")
+    versions = defaultdict(list)
+    for uid, fetched, rid, pos, status in con.execute(
+        reference_sql._API_RECORDS + " SELECT id, fetched_at, response_id, pos, status FROM accepted"
+    ).fetchall():
+        versions[uid].append((fetched.astimezone(dt.timezone.utc).replace(tzinfo=None), rid, pos, status))
+    want = set()
+    for m, uid, p in _user_messages("sf0.01"):
+        cands = [v for v in versions.get(uid, []) if v[0] <= p]
+        best = max(cands) if cands else None
+        want.add((m, uid, p, best[3] if best else None, best[0] if best else None))
+    got = {tuple(r) for r in message_reports.status_asof_message(spark, data_dir("sf0.01")).collect()}
+    assert got == want
