@@ -189,3 +189,54 @@ def test_status_asof(spark):
         want.add((m, uid, p, best[3] if best else None, best[0] if best else None))
     got = {tuple(r) for r in message_reports.status_asof_message(spark, data_dir("sf0.01")).collect()}
     assert got == want
+
+
+def test_sliding_counts(spark):
+    want = Counter()
+    for m, p, r, text, a in earliest(rows_of("sf0.01")).values():
+        u = unwrap(text)
+        if u is None:
+            continue
+        doc, env, payload = u
+        attrs = doc.get("attributes") if isinstance(doc, dict) else None
+        kind = None
+        if env and isinstance(attrs, dict) and isinstance(attrs.get("type"), str):
+            kind = attrs["type"]
+        elif isinstance(payload, dict) and isinstance(payload.get("event"), str):
+            kind = payload["event"]
+        quarter = p.replace(minute=p.minute - p.minute % 15, second=0, microsecond=0)
+        for k in range(4):
+            want[(quarter - dt.timedelta(minutes=15 * k), kind)] += 1
+    got = Counter({(r.window_start, r.event_type): r.n_messages for r in message_reports.message_sliding_counts(spark, data_dir("sf0.01")).collect()})
+    assert got == want
+
+
+def test_distinct_users_and_heavy_hitters(spark):
+    per_day = defaultdict(set)
+    for m, p, r, text, a in rows_of("sf0.01"):
+        u = unwrap(text)
+        if u and isinstance(u[2], dict) and integral(u[2].get("id")) is not None:
+            per_day[p.date()].add(integral(u[2]["id"]))
+    got = {r.publish_date: r.n_users for r in message_reports.approx_distinct_users_per_day(spark, data_dir("sf0.01")).collect()}
+    assert got == {d: len(s) for d, s in per_day.items()}
+    counts = Counter(uid for _, uid, _ in _user_messages("sf0.01"))
+    total = sum(counts.values())
+    hh = {r.id: r.est_messages for r in message_reports.heavy_hitter_users_approx(spark, data_dir("sf0.01")).collect()}
+    assert all(uid in hh for uid, n in counts.items() if n >= 0.01 * total)
+    assert all(counts[uid] >= 0.009 * total and abs(n - counts[uid]) <= 0.001 * total for uid, n in hh.items())
+
+
+def test_latency_percentiles_within_rank_bounds(spark):
+    delays = defaultdict(list)
+    path = os.path.join(data_dir("sf0.01"), "messages.parquet")
+    for sub, d in duckdb.sql(
+        f"SELECT subscription, (epoch_us(received_at) - epoch_us(publish_time)) / 1e6 FROM read_parquet('{path}')"
+    ).fetchall():
+        delays[sub].append(d)
+    for r in message_reports.delivery_latency_percentiles_approx(spark, data_dir("sf0.01")).collect():
+        vals = sorted(delays[r.subscription])
+        n = len(vals)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-6]
+            assert ranks and any(abs(k - q * n) <= 0.01 * n for k in ranks)
