@@ -91,7 +91,7 @@ FROM per_response GROUP BY 1, 2
 CRM_SYNC_UPSERT_SQL = _API_RECORDS + """
 SELECT coalesce(c.id, m.user_id) AS user_id,
        CASE WHEN c.id IS NOT NULL THEN c.name ELSE m.full_name END AS full_name,
-       CASE WHEN c.id IS NOT NULL THEN regexp_replace(c.email, '^\s+|\s+$', '', 'g') ELSE m.email END AS email,
+       CASE WHEN c.id IS NOT NULL THEN regexp_replace(c.email, '^\\s+|\\s+$', '', 'g') ELSE m.email END AS email,
        CASE WHEN c.id IS NOT NULL THEN upper(substr(c.gender, 1, 1)) ELSE m.gender END AS gender,
        CASE WHEN c.id IS NOT NULL THEN lower(c.status) ELSE m.status END AS status,
        CASE WHEN c.id IS NOT NULL THEN coalesce(m.created_at, c.fetched_at) ELSE m.created_at END AS created_at,
@@ -101,12 +101,12 @@ FROM current_users c FULL OUTER JOIN crm_users m ON c.id = m.user_id
 
 RECONCILE_API_CRM_SQL = _API_RECORDS + """,
 api AS (
-  SELECT id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e, upper(substr(gender, 1, 1)) AS g,
+  SELECT id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS e, upper(substr(gender, 1, 1)) AS g,
          name AS n, lower(status) AS s
   FROM current_users
 ),
 crm AS (
-  SELECT user_id AS id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e, gender AS g,
+  SELECT user_id AS id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS e, gender AS g,
          full_name AS n, lower(status) AS s
   FROM crm_users
 ),
