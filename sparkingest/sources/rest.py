@@ -164,6 +164,7 @@ class RestPagesReader(DataSourceReader):
         self.per_partition = int(options.get("pages_per_partition", 8))
         self.param = options.get("page_param", "page")
         self.strict = options.get("strict", "true").lower() == "true"
+        self.retries = int(options.get("retries", 0))
 
     def partitions(self):
         return [
@@ -171,11 +172,16 @@ class RestPagesReader(DataSourceReader):
             for p in range(self.first, self.last + 1, self.per_partition)
         ]
 
-    def read(self, partition: PageRange):
-        get = http_transport()
+    def page_url(self, page: int) -> str:
+        if "{page}" in self.url:
+            return self.url.replace("{page}", str(page))
         sep = "&" if "?" in self.url else "?"
+        return f"{self.url}{sep}{self.param}={page}"
+
+    def read(self, partition: PageRange):
+        get = http_transport(retries=self.retries)
         for page in range(partition.first, partition.last + 1):
-            url = f"{self.url}{sep}{self.param}={page}"
+            url = self.page_url(page)
             status, content_type, body = get(url)
             if self.strict and status != 200:
                 raise FetchFailed(f"fetch of {url} returned status {status}")
@@ -183,7 +189,14 @@ class RestPagesReader(DataSourceReader):
 
 
 class RestPagesDataSource(DataSource):
-    """``spark.read.format("rest_pages").option("url", u).option("last_page", n).load()``."""
+    """``spark.read.format("rest_pages").option("url", u).option("last_page", n).load()``.
+
+    Pages ``first_page`` (default 1) to ``last_page`` are fetched,
+    ``pages_per_partition`` (default 8) per input partition.  A ``{page}``
+    placeholder in the address is replaced by the page number; otherwise
+    ``page_param=N`` is appended.  ``strict`` (default true) fails on a status
+    other than 200; ``retries`` retries network errors and 429/5xx answers.
+    """
 
     @classmethod
     def name(cls) -> str:

@@ -85,3 +85,24 @@ def test_retry_turns_temporary_failure_into_success(spark, monkeypatch):
     calls["n"] = -10
     with pytest.raises(OSError):
         rest.http_transport(retries=1, backoff=0)("http://example.invalid/users")
+
+
+def test_rest_pages_data_source(spark):
+    from sparkingest.sources.rest import register
+
+    folder = tempfile.mkdtemp(prefix="pages-")
+    for page in range(1, 20):
+        with open(os.path.join(folder, f"page{page}.json"), "w", encoding="utf-8") as f:
+            f.write(json.dumps({"data": [{"id": page}]}))
+    register(spark)
+    df = (
+        spark.read.format("rest_pages")
+        .option("url", f"file://{folder}/page{{page}}.json")
+        .option("last_page", 19)
+        .option("pages_per_partition", 4)
+        .load()
+    )
+    assert df.rdd.getNumPartitions() == 5
+    rows = df.collect()
+    assert sorted(json.loads(r.body)["data"][0]["id"] for r in rows) == list(range(1, 20))
+    assert all(r.status == 200 and r.n_bytes == len(r.body.encode("utf-8")) for r in rows)
