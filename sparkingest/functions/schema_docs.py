@@ -67,11 +67,18 @@ def _field_ok(f: Column) -> Column:
 
 
 def parse_schema_docs(docs: DataFrame, id_col: str = "table_id", doc_col: str = "doc") -> DataFrame:
-    """One row per declared field: table_id, position, field_name, declared_type, spark_type, error.
+    """One row per declared field: table_id, position, field_name, declared_type, spark_type, error."""
+    return parse_schema_fields(docs, id_col, doc_col).drop("nullable")
+
+
+def parse_schema_fields(docs: DataFrame, id_col: str = "table_id", doc_col: str = "doc") -> DataFrame:
+    """Declared fields as in ``parse_schema_docs`` plus ``nullable``.
 
     A valid document is a JSON object whose ``fields`` is a non-empty array of
     objects with string ``name`` and ``type``.  Anything else gives a single
-    row with error ``'invalid_schema'`` and NULL field columns.
+    row with error ``'invalid_schema'`` and NULL field columns.  A field with
+    ``"mode": "NULLABLE"`` may be absent or JSON null in records; any other
+    field is required.
     """
     doc = parse_json(F.col(doc_col))
     fields = F.when(json_kind(doc) == "object", as_array(get_field(doc, "fields")))
@@ -85,6 +92,7 @@ def parse_schema_docs(docs: DataFrame, id_col: str = "table_id", doc_col: str =
                 F.variant_get(get_field(f, "name"), "$", "string").alias("field_name"),
                 F.variant_get(get_field(f, "type"), "$", "string").alias("declared_type"),
                 F.lit(None).cast("string").alias("error"),
+                F.coalesce(F.try_variant_get(get_field(f, "mode"), "$", "string") == "NULLABLE", F.lit(False)).alias("nullable"),
             ),
         ),
     ).otherwise(
@@ -94,6 +102,7 @@ def parse_schema_docs(docs: DataFrame, id_col: str = "table_id", doc_col: str =
                 F.lit(None).cast("string").alias("field_name"),
                 F.lit(None).cast("string").alias("declared_type"),
                 F.lit("invalid_schema").alias("error"),
+                F.lit(False).alias("nullable"),
             )
         )
     )
@@ -106,6 +115,7 @@ def parse_schema_docs(docs: DataFrame, id_col: str = "table_id", doc_col: str =
             "f.declared_type",
             spark_type_of(F.col("f.declared_type")).alias("spark_type"),
             "f.error",
+            "f.nullable",
         )
     )
 
@@ -116,6 +126,7 @@ class TableSchema:
 
     table_id: str
     fields: tuple[tuple[str, str, str], ...]
+    nullable: frozenset[str] = frozenset()
 
     @property
     def names(self) -> list[str]:
@@ -141,10 +152,14 @@ def load_schema(docs: DataFrame, table_id: str) -> TableSchema:
     Only the parsed fields of that one document reach the driver.  Raises
     ``SchemaError`` when the document is missing or invalid.
     """
-    rows = parse_schema_docs(docs.where(F.col("table_id") == table_id)).collect()
+    rows = parse_schema_fields(docs.where(F.col("table_id") == table_id)).collect()
     if not rows:
         raise SchemaError(f"no schema document for table {table_id!r}")
     if any(r.error for r in rows):
         raise SchemaError(f"schema document of table {table_id!r} is invalid")
     rows.sort(key=lambda r: r.position)
-    return TableSchema(table_id, tuple((r.field_name, r.declared_type, r.spark_type) for r in rows))
+    return TableSchema(
+        table_id,
+        tuple((r.field_name, r.declared_type, r.spark_type) for r in rows),
+        frozenset(r.field_name for r in rows if r.nullable),
+    )

@@ -65,8 +65,11 @@ def explode_elements(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _field_check(x: Column, spark_type: str) -> Column:
-    """struct(reason, value) for one declared field's VARIANT ``x`` (SQL NULL when missing)."""
+def _field_check(x: Column, spark_type: str, nullable: bool = False) -> Column:
+    """struct(reason, value) for one declared field's VARIANT ``x`` (SQL NULL when missing).
+
+    A nullable field may be missing or JSON null; its value is then NULL.
+    """
     kind = json_kind(x)
     if spark_type == "bigint":
         kind_problem, value = integral_check(x)
@@ -88,17 +91,20 @@ def _field_check(x: Column, spark_type: str) -> Column:
         converted = F.try_to_binary(text, F.lit("base64")) if spark_type == "binary" else text.try_cast(spark_type)
         kind_problem = F.when((kind != "string") | converted.isNull(), F.lit("wrong_kind"))
         value = converted
-    reason = (
-        F.when(x.isNull(), F.lit("missing_field"))
-        .when(kind == "null", F.lit("null_field"))
-        .otherwise(kind_problem)
-    )
+    if nullable:
+        reason = F.when(x.isNotNull() & (kind != "null"), kind_problem)
+    else:
+        reason = (
+            F.when(x.isNull(), F.lit("missing_field"))
+            .when(kind == "null", F.lit("null_field"))
+            .otherwise(kind_problem)
+        )
     return F.struct(reason.alias("reason"), F.when(reason.isNull(), value).cast(spark_type).alias("value"))
 
 
-def _check_field(elem: Column, name: str, spark_type: str) -> tuple[Column, Column]:
+def _check_field(elem: Column, name: str, spark_type: str, nullable: bool = False) -> tuple[Column, Column]:
     """(reason, typed value) for one declared field of an object element."""
-    checked = _field_check(get_field(elem, name), spark_type)
+    checked = _field_check(get_field(elem, name), spark_type, nullable)
     return checked["reason"], checked["value"]
 
 
@@ -108,7 +114,7 @@ def field_violations(elem: Column, schema: TableSchema) -> Column:
     A column expression for small inputs and higher-order functions; row
     pipelines use ``check_elements``, which computes each check once.
     """
-    reasons = [(name, _check_field(elem, name, t)[0]) for name, _, t in schema.fields]
+    reasons = [(name, _check_field(elem, name, t, name in schema.nullable)[0]) for name, _, t in schema.fields]
     return F.array_compact(
         F.array(*[F.when(r.isNotNull(), F.struct(F.lit(n).alias("field"), r.alias("reason"))) for n, r in reasons])
     )
@@ -116,14 +122,14 @@ def field_violations(elem: Column, schema: TableSchema) -> Column:
 
 def typed_fields(elem: Column, schema: TableSchema) -> list[Column]:
     """Typed value columns of an object element; NULL where a field fails its check."""
-    return [_check_field(elem, name, t)[1].alias(name) for name, _, t in schema.fields]
+    return [_check_field(elem, name, t, name in schema.nullable)[1].alias(name) for name, _, t in schema.fields]
 
 
 def first_violation(elem: Column, schema: TableSchema) -> Column:
     """``'field:reason'`` for the first failing field, ``'not_object'``, or NULL when accepted."""
     firsts = []
     for name, _, t in schema.fields:
-        reason = _check_field(elem, name, t)[0]
+        reason = _check_field(elem, name, t, name in schema.nullable)[0]
         firsts.append(F.when(reason.isNotNull(), F.concat(F.lit(name + ":"), reason)))
     return F.when(json_kind(elem) != "object", F.lit(NOT_OBJECT)).otherwise(F.coalesce(*firsts))
 
@@ -142,7 +148,7 @@ def check_elements(df: DataFrame, elem_col: str, schema: TableSchema) -> DataFra
     out = evaluate_once(df, F.struct(*[get_field(elem, n).alias(n) for n in schema.names]), "__values")
     # One small materialized step per field keeps each generated method small.
     for i, (n, _, t) in enumerate(schema.fields):
-        out = evaluate_once(out, _field_check(F.col("__values").getField(n), t), f"__check{i}")
+        out = evaluate_once(out, _field_check(F.col("__values").getField(n), t, n in schema.nullable), f"__check{i}")
     checks = F.struct(*[F.col(f"__check{i}").alias(n) for i, n in enumerate(schema.names)])
     return out.withColumn(CHECKS, checks).drop("__values", *[f"__check{i}" for i in range(len(schema.names))])
 

@@ -104,3 +104,23 @@ def test_pandas_text_hook(spark):
     df = spark.createDataFrame([(m,) for m in msgs], "message string")
     out = [json.loads(r.message_out) for r in apply_hook(unwrap(df), pandas_text_hook(tag)).collect()]
     assert out == [{"data": {"k": 1, "seen": True}, "attributes": {"type": "t"}}, {"k": 2, "seen": True}, "text"]
+
+
+def test_nullable_fields(spark):
+    from sparkingest.functions.schema_docs import load_schema
+
+    # A schema document made up for the test: name may be absent or null.
+    doc = '{"fields":[{"name":"id","type":"INTEGER"},{"name":"name","type":"STRING","mode":"NULLABLE"}]}'
+    docs = spark.createDataFrame([("T", doc)], "table_id string, doc string")
+    schema = load_schema(docs, "T")
+    assert schema.nullable == frozenset({"name"})
+    body = '{"data":[{"id":1,"name":null},{"id":2},{"id":3,"name":"c"},{"id":4,"name":5},{"name":"e"}]}'
+    responses = spark.createDataFrame([(1, "u", 200, body)], "response_id bigint, url string, status int, body string")
+    rows = checked_records(responses, schema).orderBy("pos").collect()
+    assert [(r.id, r.name, r.violation) for r in rows] == [
+        (1, None, None),
+        (2, None, None),
+        (3, "c", None),
+        (4, None, "name:wrong_kind"),
+        (None, "e", "id:missing_field"),
+    ]
