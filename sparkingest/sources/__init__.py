@@ -1,0 +1 @@
+"""Sources: REST fetch on executors, landed text files, JDBC queries and catalogs."""

@@ -1,0 +1 @@
+"""Structured Streaming loads and stateful aggregations with checkpoints."""
