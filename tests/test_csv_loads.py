@@ -106,3 +106,32 @@ def test_survey_totals_match_rule(spark):
         for r in survey_reports.survey_totals_by_year_industry(spark, data_dir("sf0.01")).collect()
     }
     assert got == want
+
+
+def test_file_profile_matches_rule(spark):
+    by_file = {}
+    for name, no, line in lines_of("sf0.01"):
+        by_file.setdefault(name, {})[no] = line
+    want = {}
+    for name, lines in by_file.items():
+        first = lines.get(1, "")
+        text = {no: (l[:-1] if l.endswith("\r") else l) for no, l in lines.items()}
+        nonempty = [l for l in lines.values() if l != ""]
+        counts = [len(python_split(t)) for t in text.values() if t != ""]
+        repeats = sum(1 for no, t in text.items() if t != "" and text.get(no - 1) == t)
+        header_line = text.get(1, "")
+        if header_line.startswith("﻿"):
+            header_line = header_line[1:]
+        want[name] = (
+            first.startswith("﻿"),
+            header_line == HEADER,
+            bool(nonempty) and all(l.endswith("\r") for l in nonempty),
+            min(counts) if counts else None,
+            max(counts) if counts else None,
+            repeats,
+        )
+    got = {
+        r.file_name: (r.has_bom, r.has_header, r.crlf, r.min_fields, r.max_fields, r.n_repeats)
+        for r in csv_loads.survey_file_profile(spark, data_dir("sf0.01")).collect()
+    }
+    assert got == want
