@@ -135,3 +135,27 @@ def test_file_profile_matches_rule(spark):
         for r in csv_loads.survey_file_profile(spark, data_dir("sf0.01")).collect()
     }
     assert got == want
+
+
+def test_bind_and_cast_match_rule(spark):
+    import decimal
+    import re
+
+    path = os.path.join(data_dir("sf0.01"), "survey_lines.parquet")
+    rows = duckdb.sql(f"SELECT line_id, line FROM read_parquet('{path}')").fetchall()
+    want_bind, want_cast = {}, {}
+    for line_id, line in rows:
+        f = python_split(line[:-1] if line.endswith("\r") else line)
+        if len(f) < 7:
+            want_bind[line_id] = (None,) * 7 + ("too_few_fields",)
+            continue
+        want_bind[line_id] = tuple(f[:7]) + (None,)
+        y, v = f[0].strip(), f[5].strip()
+        year = int(y) if re.fullmatch(r"[+-]?[0-9]+", y) and -(2**63) <= int(y) < 2**63 else None
+        value = decimal.Decimal(v) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{0,9})?", v) else None
+        bad = ",".join(n for n, x in (("year", year), ("value", value)) if x is None) or None
+        want_cast[line_id] = (year, f[1], f[2], f[3], f[4], value, f[6], bad)
+    got_bind = {r.line_id: tuple(r)[1:] for r in csv_loads.csv_bind_columns(spark, data_dir("sf0.01")).collect()}
+    assert got_bind == want_bind
+    got_cast = {r.line_id: tuple(r)[1:] for r in csv_loads.cast_to_table_types(spark, data_dir("sf0.01")).collect()}
+    assert got_cast == want_cast
