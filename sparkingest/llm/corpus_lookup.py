@@ -24,15 +24,30 @@ Ask = Callable[[pa.Table], tuple[object, np.ndarray, list[np.ndarray]]]
 Answer = Callable[[pa.Table, object, np.ndarray, list[np.ndarray], np.ndarray], pa.Table]
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Integers as all their lowest bytes, then all the next ones; alike bytes side by side compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(raw: bytes, kind: np.dtype | str) -> np.ndarray:
+    """The integers that ``planes`` packed."""
+    kind = np.dtype(kind)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 def _pack(keys: np.ndarray, width: int) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
+    """Ascending keys: whole ones by their gaps, shortened ones by their low bytes."""
+    if width == 8:
+        return planes(np.diff(keys, prepend=np.uint64(0)))
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
 
 
-def _unpack(blocks: list[bytes], width: int) -> np.ndarray:
-    raw = np.frombuffer(b"".join(blocks), dtype=np.uint8).reshape(-1, width)
-    keys = np.zeros((len(raw), 8), dtype=np.uint8)
-    keys[:, :width] = raw
-    return keys.view("<u8").ravel()
+def _unpack(raw: bytes, width: int) -> np.ndarray:
+    if width == 8:
+        return np.cumsum(from_planes(raw, np.uint64), dtype=np.uint64)
+    keys = np.zeros((len(raw) // width, 8), dtype=np.uint8)
+    keys[:, :width] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, width)
+    return keys.view(np.uint64).ravel()
 
 
 def with_corpus_values(
@@ -63,14 +78,14 @@ def with_corpus_values(
         data["keys"] = pa.array([_pack(keys[cuts[b] : cuts[b + 1]], key_bytes) for b in full], pa.binary())
         for name, kind, value in zip(names, kinds, values, strict=True):
             value = value.astype(kind)
-            data[name] = pa.array([value[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary())
+            data[name] = pa.array([planes(value[cuts[b] : cuts[b + 1]]) for b in full], pa.binary())
         return pa.table(data)
 
     def merged(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("chunk")
         blocks = rows["keys"].to_pylist()
         ends = np.cumsum([len(b) // key_bytes for b in blocks])
-        keys = _unpack(blocks, key_bytes)
+        keys = np.concatenate([_unpack(b, key_bytes) for b in blocks])
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -78,21 +93,24 @@ def with_corpus_values(
         data = {"chunk": rows["chunk"], "bucket": rows["bucket"]}
         first = np.zeros(len(keys), dtype=bool)
         for i, (name, kind, reducer) in enumerate(zip(names, kinds, reducers, strict=True)):
-            value = np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind)[order]
+            value = np.concatenate([from_planes(x, kind) for x in rows[name].to_pylist()])[order]
             if i == 0:
                 there = np.flatnonzero(value)
                 group = np.repeat(np.arange(len(heads)), lengths)[there]
                 first[order[there[np.flatnonzero(np.diff(group, prepend=-1))]]] = True
             total = np.empty(len(keys), dtype=kind)
             total[order] = np.repeat(reducer.reduceat(value, heads), lengths)
-            data[name] = pa.array([x.tobytes() for x in np.split(total, ends[:-1])], pa.binary())
+            data[name] = pa.array([planes(x) for x in np.split(total, ends[:-1])], pa.binary())
         data["first"] = pa.array([np.packbits(x).tobytes() for x in np.split(first, ends[:-1])], pa.binary())
         return pa.table(data)
 
     def answers(rows: pa.Table, replies: pa.Table) -> pa.Table:
         asked, keys, _ = ask(rows)
         replies = replies.sort_by("bucket")
-        values = [np.frombuffer(b"".join(replies[n].to_pylist()), dtype=k) for n, k in zip(names, kinds, strict=True)]
+        values = [
+            np.concatenate([np.empty(0, k), *(from_planes(x, k) for x in replies[n].to_pylist())])
+            for n, k in zip(names, kinds, strict=True)
+        ]
         sizes = [len(x) // kinds[0].itemsize for x in replies[names[0]].to_pylist()]
         bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(replies["first"].to_pylist(), sizes, strict=True)]
         return answer(rows, asked, keys, values, np.concatenate([np.empty(0, np.uint8), *bits]).astype(bool))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkingest.llm.corpus_lookup import with_corpus_values
+from sparkingest.llm.corpus_lookup import from_planes, planes, with_corpus_values
 from sparkingest.llm.words import mix, text_words
 from sparkingest.workspace import new_run_dir
 
@@ -63,15 +63,6 @@ def fit_weights(cells: np.ndarray, events: np.ndarray, n_tokens: int, n_words: i
     return weights
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """32-bit counts with their low bytes first, then the next ones; this compresses well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _counts(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.float64)
-
-
 def _gather_counts(docs: DataFrame) -> DataFrame:
     """Corpus counts of each document's words and pairs; per chunk, a summary row for fitting.
 
@@ -95,7 +86,7 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
 
     def answer(rows: pa.Table, asked, keys, values, first) -> pa.Table:
         ends, document, word, pair, start = asked
-        total = values[0].astype(np.int64)
+        packed, total = values[0], values[0].astype(np.int64)
         begins = np.concatenate([[0], ends[:-1]])
         context = np.concatenate([[start], word[:-1]])
         context[begins] = start
@@ -108,8 +99,8 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
             "n_known": np.append(np.bincount(document, total[word] > 0, n), 0).astype(np.int64),
             "log_counts": np.append(np.bincount(document, np.log10(total[word] + 1.0), n), 0),
             "n_starts": np.full(n + 1, total[start]),
-            "word_counts": [_planes(total[word[a:b]]) for a, b in zip(begins, ends, strict=True)] + [None],
-            "pair_counts": [_planes(total[pair[a:b]]) for a, b in zip(begins, ends, strict=True)] + [None],
+            "word_counts": [planes(packed[word[a:b]]) for a, b in zip(begins, ends, strict=True)] + [None],
+            "pair_counts": [planes(packed[pair[a:b]]) for a, b in zip(begins, ends, strict=True)] + [None],
         }
         tuned = rows["tune"].to_numpy()[document]
         at = np.flatnonzero(tuned)
@@ -133,7 +124,7 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
         "summary boolean, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, n_starts long, "
         "word_counts binary, pair_counts binary, n_distinct long, cells array<long>, events array<long>"
     )
-    return with_corpus_values(docs, ask, [np.add], answer, schema, key_bytes=7)
+    return with_corpus_values(docs, ask, [np.add], answer, schema)
 
 
 def score_texts(docs: DataFrame, held_out: F.Column, tuning: F.Column) -> DataFrame:
@@ -163,7 +154,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, tuning: F.Column) -> DataFr
         for rows in batches:
             found = []
             for starts, words, pairs in zip(*(rows[c].to_pylist() for c in ("n_starts", "word_counts", "pair_counts")), strict=True):
-                word, pair = _counts(words), _counts(pairs)
+                word, pair = (from_planes(x, np.uint32).astype(np.float64) for x in (words, pairs))
                 context = np.concatenate([[starts], word[:-1]])
                 share = weights[_bucket(context)]
                 mixed = share[:, 0] * pair / np.maximum(context, 1) + share[:, 1] * word / max(1, n_tokens) + share[:, 2] / (n_words + 1)
