@@ -1,3 +1,66 @@
-"""Prepare a text corpus for training."""
+"""Prepare a corpus for training: from raw documents to packed sequences.
 
-STAGES = []
+Each stage takes the session, the documents that its predecessor kept, and the folder of the
+source tables.  Its result is written as Parquet and read again, so a stopped run loses one stage at most.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkingest.llm.decontamination import leaked_items
+from sparkingest.llm.ngram_join import one_of_each_group
+from sparkingest.llm.packing import pack_documents
+from sparkingest.llm.personal_data import without_personal_data
+from sparkingest.llm.toxicity import TOXIC_FROM, fit_toxicity, training_labels, with_toxicity
+from sparkingest.workspace import new_run_dir
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents whose toxicity stays under the threshold."""
+    model = fit_toxicity(docs, training_labels(spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    return with_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group."""
+    return one_of_each_group(docs)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return docs.where(F.size(leaked_items(F.col("text"), benchmark)) == 0)
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with personal data and words that reveal it masked."""
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return without_personal_data(docs).withColumn("n_chars", length)
+
+
+def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return pack_documents(docs, os.environ["TOKENIZER_DIR"])
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_leaks),
+    ("personal data", mask_personal_data),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table and return the last one's result."""
+    folder = new_run_dir(spark, "corpus")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs

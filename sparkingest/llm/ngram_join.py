@@ -26,6 +26,8 @@ from sparkingest.workspace import new_run_dir
 
 #: Documents of one side of a block, and columns of the incidence matrix held at once.
 BLOCK_ROWS, SLAB_COLUMNS = 512, 4096
+#: Document ids that may go to every task.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_sets(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,6 +194,26 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     )
 
 
+def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their near-duplicate group; all columns stay.
+
+    Of rows that repeat a ``doc_id``, one stays.  Rows without a ``doc_id`` all stay.
+    """
+    groups = near_duplicate_groups(docs, n, percent)
+    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(_small(gone), "doc_id", "left_anti")
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeated = _small(repeated)
+    return kept.join(repeated, "doc_id", "left_anti").union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
+def _small(ids: DataFrame) -> DataFrame:
+    """``ids`` marked for broadcast if there are few; otherwise Spark chooses how to join."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: five-word shingles, similarity of at least 0.8."""
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))

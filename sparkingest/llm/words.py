@@ -11,11 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _STEP = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[9, 10, 11, 12, 13, 32]] = True
+_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -76,13 +78,19 @@ class Words:
         return starts, range_hashes(self.hashes, starts, starts + n)
 
 
-def text_words(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
-    """The words of every text of a string column; a null counts as an empty text."""
+def text_words(column: pa.Array | pa.ChunkedArray, lower: bool = True, bare: bool = False) -> Words:
+    """The words of every text of a string column; a null counts as an empty text.
+
+    ``lower`` makes A-Z small; ``bare`` makes all letters small and also parts words at ASCII
+    punctuation and other marks.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
         if isinstance(column, pa.ChunkedArray):
             column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.large_string())
     column = column.cast(pa.large_string()).fill_null("")
+    if bare:
+        column = pc.utf8_lower(column)
     if not len(column):
         return Words(np.empty(0, np.uint64), np.zeros(1, np.int64))
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
@@ -91,7 +99,7 @@ def text_words(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
         return Words(np.empty(0, np.uint64), np.zeros(len(column) + 1, np.int64))
     data = np.frombuffer(column.buffers()[2], dtype=np.uint8)[low:high]
     offsets = offsets - low
-    blank = _BREAK[data]
+    blank = (_MARK if bare else _BREAK)[data]
     before = np.concatenate([[True], blank[:-1]])
     before[offsets[offsets < len(data)]] = True
     after = np.concatenate([blank[1:], [True]])
