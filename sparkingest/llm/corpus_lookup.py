@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text of one chunk, and text whose keys meet in one merge task.
-CHUNK_BYTES, BUCKET_BYTES = 8 << 20, 12 << 20
+CHUNK_BYTES, BUCKET_BYTES = 7 << 20, 10 << 20
 
 Ask = Callable[[pa.Table], tuple[object, np.ndarray, list[np.ndarray]]]
 Answer = Callable[[pa.Table, object, np.ndarray, list[np.ndarray], np.ndarray], pa.Table]

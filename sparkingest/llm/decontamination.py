@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkingest.llm.words import text_words
+from sparkingest.llm.words import text_slices, text_words
 
 #: A passage is two neighbouring cells of so many words, so that any run of one cell's length lies within a passage.
 CELL = 64
@@ -176,8 +176,11 @@ def leaked_items(texts: Column, benchmark: DataFrame, overlap: float = 0.6) -> C
 def _leaks_of(index: ItemIndex, overlap: float):
     @F.pandas_udf(LEAKS)
     def leaks(texts):
-        found = find_leaks(pa.array(texts, pa.large_string(), from_pandas=True), index, overlap)
-        return type(texts)([found.get(i, []) for i in range(len(texts))], dtype=object)
+        column, out = pa.array(texts, pa.large_string(), from_pandas=True), []
+        for start, stop in text_slices(column):
+            found = find_leaks(column.slice(start, stop - start), index, overlap)
+            out += [found.get(i, []) for i in range(stop - start)]
+        return type(texts)(out, dtype=object)
 
     return leaks
 

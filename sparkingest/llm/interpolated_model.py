@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkingest.llm.corpus_lookup import from_planes, planes, with_corpus_values
-from sparkingest.llm.words import mix, text_words
+from sparkingest.llm.words import distinct, mix, text_words
 from sparkingest.workspace import new_run_dir
 
 #: Stand-ins for the start and the end of a text.
@@ -76,12 +76,15 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
         before = np.concatenate([[START], tokens[:-1]]).astype(np.uint64)
         before[ends[:-1]] = START
         document = np.repeat(np.arange(rows.num_rows), np.diff(ends, prepend=0))
-        pairs = mix(before * np.uint64(0xD6E8FEB86659FD93) + mix(tokens))
-        keys, where = np.unique(np.concatenate([[START], tokens, pairs]).astype(np.uint64), return_inverse=True)
+        before *= np.uint64(0xD6E8FEB86659FD93)
+        before += mix(tokens)
+        grams = np.concatenate([np.array([START]), tokens, mix(before)])
+        del words, before, tokens
+        keys, where = distinct(grams)
+        word, pair = np.split(where[1:], 2)
         counted = rows["train"].to_numpy()[document]
-        counts = np.bincount(where[1:], np.concatenate([counted, counted]), len(keys))
+        counts = np.bincount(word[counted], minlength=len(keys)) + np.bincount(pair[counted], minlength=len(keys))
         counts[where[0]] = rows["train"].to_numpy().sum()
-        word, pair = where[1 : len(tokens) + 1], where[len(tokens) + 1 :]
         return (ends, document, word, pair, where[0]), keys, [counts]
 
     def answer(rows: pa.Table, asked, keys, values, first) -> pa.Table:
@@ -107,7 +110,7 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
 
         def deleted(items: np.ndarray) -> np.ndarray:
             """Counts without those of the document itself."""
-            marks = document[at] * len(keys) + items[at]
+            marks = document[at] * np.int64(len(keys)) + items[at]
             _, back, own = np.unique(marks, return_inverse=True, return_counts=True)
             return np.maximum(total[items[at]] - own[back], 0)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkingest.llm.corpus_lookup import with_corpus_values
-from sparkingest.llm.words import mix, range_hashes, text_words
+from sparkingest.llm.words import distinct, mix, range_hashes, text_words
 from sparkingest.operators.components import connected_components
 from sparkingest.workspace import new_run_dir
 
@@ -56,8 +56,8 @@ def _document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def ask(rows: pa.Table):
         grams, sizes = shingle_sets(rows["text"], n)
-        keys, where, counts = np.unique(grams, return_inverse=True, return_counts=True)
-        return (grams, sizes, where), keys, [counts]
+        keys, where = distinct(grams)
+        return (grams, sizes, where), keys, [np.bincount(where, minlength=len(keys))]
 
     def answer(rows: pa.Table, asked, keys, values, first) -> pa.Table:
         grams, sizes, where = asked

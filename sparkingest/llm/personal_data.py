@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkingest.llm.words import text_words
+from sparkingest.llm.words import text_slices, text_words
 from sparkingest.workspace import new_run_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -116,8 +116,8 @@ def revealing_pairs(docs: DataFrame, generalise: float = 0.8, remove: float = 0.
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.zeros(1 << FILTER_BITS, dtype=bool)
         passes[wanted] = True
-        for rows in batches:
-            words = text_words(rows["text"], bare=True)
+        for texts in (b["text"].slice(start, stop - start) for b in batches for start, stop in text_slices(b["text"])):
+            words = text_words(texts, bare=True)
             there = np.flatnonzero(passes[words.hashes >> np.uint64(64 - FILTER_BITS)])
             document = np.searchsorted(words.bounds, there, side="right") - 1
             terms = np.unique(np.stack([document, words.hashes[there].view(np.int64)]), axis=1)[1] if len(there) else np.empty(0, np.int64)

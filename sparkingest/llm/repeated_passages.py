@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkingest.llm.corpus_lookup import with_corpus_values
-from sparkingest.llm.words import Words, text_words
+from sparkingest.llm.words import Words, distinct, text_words
 from sparkingest.workspace import new_run_dir
 
 _NOBODY = np.iinfo(np.int64).max
@@ -39,7 +39,7 @@ def _probe_index(docs: DataFrame, window: int) -> DataFrame:
     def ask(rows: pa.Table):
         words = text_words(rows["text"], lower=False)
         starts, runs = words.windows(block)
-        keys, where = np.unique(runs, return_inverse=True)
+        keys, where = distinct(runs)
         document = np.repeat(np.arange(rows.num_rows), np.diff(words.bounds))[starts]
         aligned = np.flatnonzero((starts - words.bounds[document]) % block == 0)
         own = np.unique(np.stack([document[aligned], where[aligned]]), axis=1)
@@ -48,7 +48,7 @@ def _probe_index(docs: DataFrame, window: int) -> DataFrame:
 
     def answer(rows: pa.Table, asked, keys, values, first) -> pa.Table:
         words, starts, document, where, own = asked
-        width = max(1, len(keys))
+        width = np.int64(max(1, len(keys)))
         indexed = np.isin(document * width + where, own[0] * width + own[1])
         hits = starts[values[0][where].astype(np.int64) - indexed > 0] if len(starts) else starts
         near = _covered(np.maximum(hits - (window - block), 0), window - block + 1, len(words.hashes))
@@ -81,7 +81,7 @@ def _extend_hits(docs: DataFrame, window: int) -> DataFrame:
         starts, runs = chosen(rows, words)
         ids = rows["doc_id"].cast(pa.int64()).fill_null(_NOBODY).to_numpy()
         owner = ids[np.searchsorted(words.bounds, starts, side="right") - 1]
-        keys, where = np.unique(runs, return_inverse=True)
+        keys, where = distinct(runs)
         smallest = np.full(len(keys), _NOBODY)
         np.minimum.at(smallest, where, owner)
         return (words, starts, owner, where), keys, [smallest]

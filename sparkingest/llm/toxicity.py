@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkingest.llm.words import mix, text_words
+from sparkingest.llm.words import mix, text_slices, text_words
 
 BITS = 20
 #: A text counts as toxic from this score on.
@@ -76,12 +76,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            owner, found = text_features(rows["text"])
-            marks = np.unique(owner << BITS | found)
-            cuts = np.searchsorted(marks >> BITS, np.arange(1, rows.num_rows))
-            packed = [x.astype("<u4").tobytes() for x in np.split(marks & ((1 << BITS) - 1), cuts)]
-            yield pa.record_batch({"doc_id": rows["doc_id"], "toxic": rows["toxic"], "features": pa.array(packed[: rows.num_rows], pa.binary())})
+        for batch in batches:
+            for start, stop in text_slices(batch["text"]):
+                rows = batch.slice(start, stop - start)
+                owner, found = text_features(rows["text"])
+                marks = np.unique(owner << BITS | found)
+                cuts = np.searchsorted(marks >> BITS, np.arange(1, rows.num_rows))
+                packed = [x.astype("<u4").tobytes() for x in np.split(marks & ((1 << BITS) - 1), cuts)]
+                yield pa.record_batch({"doc_id": rows["doc_id"], "toxic": rows["toxic"], "features": pa.array(packed, pa.binary())})
 
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("order", "ascending"), ("doc_id", "ascending")])
@@ -110,11 +112,14 @@ def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float])
     def toxicity(texts):
         table = np.zeros(1 << BITS, dtype=np.float32)
         table[used] = weights
-        owner, found = text_features(pa.array(texts, pa.large_string(), from_pandas=True))
-        there = np.flatnonzero(table[found])
-        marks = np.unique(owner[there] << BITS | found[there])
-        total = np.bincount(marks >> BITS, table[marks & ((1 << BITS) - 1)], len(texts)) + bias
-        return type(texts)(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        column, out = pa.array(texts, pa.large_string(), from_pandas=True), []
+        for start, stop in text_slices(column):
+            owner, found = text_features(column.slice(start, stop - start))
+            there = np.flatnonzero(table[found])
+            marks = np.unique(owner[there] << BITS | found[there])
+            total = np.bincount(marks >> BITS, table[marks & ((1 << BITS) - 1)], stop - start) + bias
+            out.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        return type(texts)(np.concatenate([np.empty(0), *out]))
 
     return docs.withColumn("toxicity", toxicity("text"))
 

@@ -7,6 +7,7 @@ alone, so they agree between tasks and runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,8 +44,8 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of ``values[start:end]`` for each range; starts and ends must ascend.
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """A hash of ``values[start:end]``, looked up in ``table`` if given, for each range; starts and ends must ascend.
 
     Works on slices of bounded length: sums of value times power, from which the
     ranges' polynomials follow by subtraction.
@@ -57,13 +58,25 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
         high = int(ends[b - 1])
         up, down = _power(max(_STEP, high - low) + 1)
         sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(values[low:high] * up[: high - low], out=sums[1:])
+        part = values[low:high] if table is None else table[values[low:high]]
+        np.cumsum(part * up[: high - low], out=sums[1:])
         first = starts[a:b] - low
         out[a:b] = mix((sums[ends[a:b] - low] - sums[first]) * down[first])
         a = b
     return out
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and for each value its place among them; with little memory besides."""
+    order = np.argsort(values)
+    ordered = values[order]
+    head = np.ones(len(values), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=head[1:])
+    where = np.empty(len(values), dtype=np.int32)
+    where[order] = np.cumsum(head, dtype=np.int32) - 1
+    return ordered[head], where
+
+
 @dataclass
 class Words:
     """``hashes`` of all words in order; document d has those from ``bounds[d]`` to ``bounds[d + 1]``."""
@@ -105,5 +118,16 @@ def text_words(column: pa.Array | pa.ChunkedArray, lower: bool = True, bare: boo
     after = np.concatenate([blank[1:], [True]])
     after[offsets[offsets > 0] - 1] = True
     starts, ends = np.flatnonzero(~blank & before), np.flatnonzero(~blank & after) + 1
-    values = _BYTE[_LOWER[data]] if lower else _BYTE[data]
-    return Words(range_hashes(values, starts, ends), np.searchsorted(starts, offsets))
+    hashes = range_hashes(data, starts, ends, _BYTE[_LOWER] if lower else _BYTE)
+    return Words(hashes, np.searchsorted(starts, offsets))
+
+
+def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Row ranges that cover all of ``texts``, each of about ``size`` bytes, or of one text that is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size)))
+        yield start, stop
+        start = stop
