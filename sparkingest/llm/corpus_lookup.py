@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkingest.llm.words import release_memory
+
 #: Text of one chunk, and text whose keys meet in one merge task.
 CHUNK_BYTES, BUCKET_BYTES = 7 << 20, 10 << 20
 
@@ -79,6 +81,7 @@ def with_corpus_values(
         for name, kind, value in zip(names, kinds, values, strict=True):
             value = value.astype(kind)
             data[name] = pa.array([planes(value[cuts[b] : cuts[b + 1]]) for b in full], pa.binary())
+        release_memory()
         return pa.table(data)
 
     def merged(rows: pa.Table) -> pa.Table:
@@ -102,6 +105,7 @@ def with_corpus_values(
             total[order] = np.repeat(reducer.reduceat(value, heads), lengths)
             data[name] = pa.array([planes(x) for x in np.split(total, ends[:-1])], pa.binary())
         data["first"] = pa.array([np.packbits(x).tobytes() for x in np.split(first, ends[:-1])], pa.binary())
+        release_memory()
         return pa.table(data)
 
     def answers(rows: pa.Table, replies: pa.Table) -> pa.Table:
@@ -113,7 +117,9 @@ def with_corpus_values(
         ]
         sizes = [len(x) // kinds[0].itemsize for x in replies[names[0]].to_pylist()]
         bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(replies["first"].to_pylist(), sizes, strict=True)]
-        return answer(rows, asked, keys, values, np.concatenate([np.empty(0, np.uint8), *bits]).astype(bool))
+        result = answer(rows, asked, keys, values, np.concatenate([np.empty(0, np.uint8), *bits]).astype(bool))
+        release_memory()
+        return result
 
     chunk = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_chunks)).cast("int")
     chunks = docs.withColumn("chunk", chunk).repartition(n_chunks, "chunk")

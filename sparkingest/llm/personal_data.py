@@ -9,6 +9,7 @@ term, and above a second one removed.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from hashlib import sha256
@@ -81,12 +82,12 @@ def _neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
     return [(e, int(h), a, b) for (e, a, b), h in zip(found, hashes, strict=True)]
 
 
-def revealing_pairs(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, support: int = 3) -> DataFrame:
+def revealing_pairs(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97, support: int = 3) -> DataFrame:
     """``entity, term, removed`` for words that reveal an entity of ``docs(text, ...)``.
 
-    Counts texts over the whole corpus; equal surroundings, as in copies, count once.  A word needs ``support``
-    different surroundings with the entity.  Equal to the entity's information content, mutual
-    information is a share of 1.
+    Counts texts over the whole corpus.  Surroundings are told apart by their longest word besides the one in
+    question, so copies count once.  A word needs ``support`` different surroundings with the
+    entity.  Equal to the entity's information content, mutual information is a share of 1.
     """
     session = docs.sparkSession
 
@@ -95,12 +96,12 @@ def revealing_pairs(docs: DataFrame, generalise: float = 0.8, remove: float = 0.
             out: list[tuple[int, int, int]] = []
             for value in rows["text"]:
                 text = value.as_py() or ""
-                by_entity: dict[int, set[int]] = {}
-                for entity, term, _, _ in _neighbours(text, entity_spans(text)):
-                    by_entity.setdefault(entity, set()).add(term)
+                by_entity: dict[int, set[tuple[int, int]]] = {}
+                for entity, term, start, end in _neighbours(text, entity_spans(text)):
+                    by_entity.setdefault(entity, set()).add((end - start, term))
                 for entity, terms in by_entity.items():
-                    place = hash(tuple(sorted(terms)))
-                    out += [(entity, term, place) for term in terms]
+                    longest = heapq.nlargest(2, terms)
+                    out += [(entity, term, longest[-1 if (n, term) == longest[0] else 0][1]) for n, term in terms]
             columns = zip(*out, strict=True) if out else [[]] * 3
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["entity", "term", "place"])
 
@@ -116,13 +117,18 @@ def revealing_pairs(docs: DataFrame, generalise: float = 0.8, remove: float = 0.
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.zeros(1 << FILTER_BITS, dtype=bool)
         passes[wanted] = True
-        for texts in (b["text"].slice(start, stop - start) for b in batches for start, stop in text_slices(b["text"])):
-            words = text_words(texts, bare=True)
-            there = np.flatnonzero(passes[words.hashes >> np.uint64(64 - FILTER_BITS)])
-            document = np.searchsorted(words.bounds, there, side="right") - 1
-            terms = np.unique(np.stack([document, words.hashes[there].view(np.int64)]), axis=1)[1] if len(there) else np.empty(0, np.int64)
-            terms, counts = np.unique(terms, return_counts=True)
-            yield pa.record_batch([pa.array(terms), pa.array(counts.astype(np.int64))], ["term", "texts"])
+        total = pa.table({"term": pa.array([], pa.int64()), "texts": pa.array([], pa.int64())})
+        for batch in batches:
+            parts = [total]
+            for start, stop in text_slices(batch["text"]):
+                words = text_words(batch["text"].slice(start, stop - start), bare=True)
+                there = np.flatnonzero(passes[words.hashes >> np.uint64(64 - FILTER_BITS)])
+                document = np.searchsorted(words.bounds, there, side="right") - 1
+                marks = np.unique(np.stack([document, words.hashes[there].view(np.int64)]), axis=1)
+                terms, counts = np.unique(marks[1], return_counts=True)
+                parts.append(pa.table({"term": pa.array(terms, pa.int64()), "texts": pa.array(counts, pa.int64())}))
+            total = pa.concat_tables(parts).group_by("term").aggregate([("texts", "sum")]).rename_columns(["term", "texts"])
+        yield from total.to_batches()
 
     terms = docs.select("text").mapInArrow(counted, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
     entities = seen.select("entity", "place").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("places"))
@@ -130,7 +136,9 @@ def revealing_pairs(docs: DataFrame, generalise: float = 0.8, remove: float = 0.
     known = pairs.join(terms, "term").join(entities, "entity")
     content = F.log2(total / F.col("places"))
     share = F.log2(F.col("both") * total / (F.col("places") * F.greatest("texts", "both"))) / content
-    return known.where((content > 0) & (share >= generalise)).select("entity", "term", (share >= remove).alias("removed"))
+    revealing = known.where((content > 0) & (share >= generalise)).select("entity", "term", (share >= remove).alias("removed"))
+    revealing.write.parquet(f"{path}-revealing")
+    return session.read.parquet(f"{path}-revealing")
 
 
 SPANS = "array<struct<start:int,rank:int,end:int,removed:boolean>>"

@@ -122,6 +122,11 @@ def text_words(column: pa.Array | pa.ChunkedArray, lower: bool = True, bare: boo
     return Words(hashes, np.searchsorted(starts, offsets))
 
 
+def release_memory() -> None:
+    """Hand freed Arrow memory back to the system; an idle worker would keep it through all later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges that cover all of ``texts``, each of about ``size`` bytes, or of one text that is longer."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -131,3 +136,4 @@ def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int
         stop = max(start + 1, int(np.searchsorted(ends, before + size)))
         yield start, stop
         start = stop
+    release_memory()
