@@ -174,13 +174,15 @@ def leaked_items(texts: Column, benchmark: DataFrame, overlap: float = 0.6) -> C
 
 
 def _leaks_of(index: ItemIndex, overlap: float):
-    @F.pandas_udf(LEAKS)
-    def leaks(texts):
-        column, out = pa.array(texts, pa.large_string(), from_pandas=True), []
-        for start, stop in text_slices(column):
-            found = find_leaks(column.slice(start, stop - start), index, overlap)
+    kind = pa.list_(pa.struct({"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}))
+
+    @F.arrow_udf(LEAKS)
+    def leaks(texts: pa.Array) -> pa.Array:
+        out: list[list[dict]] = []
+        for start, stop in text_slices(texts, 1 << 19):
+            found = find_leaks(texts.slice(start, stop - start), index, overlap)
             out += [found.get(i, []) for i in range(stop - start)]
-        return type(texts)(out, dtype=object)
+        return pa.array(out, kind)
 
     return leaks
 

@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 from html import unescape
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,9 +140,9 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     and nothing in an article is cut; other columns and repeated rows stay as they are.
     """
 
-    @F.pandas_udf("string")
-    def extracted(html):
-        return html.map(main_text)
+    @F.arrow_udf("string")
+    def extracted(html: pa.Array) -> pa.Array:
+        return pa.array((main_text(page.as_py()) for page in html), pa.string())
 
     return pages.withColumn("text", extracted("html"))
 

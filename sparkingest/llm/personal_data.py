@@ -166,16 +166,18 @@ def _spans_with(revealing: dict[tuple[int, int], bool]):
                     found[key] = found.get(key, False) or revealing[entity, term]
         return [{"start": a, "rank": k, "end": b, "removed": r} for (a, k, b), r in sorted(found.items())]
 
-    @F.pandas_udf(SPANS)
-    def all_spans(texts):
-        return texts.map(spans)
+    kind = pa.list_(pa.struct({"start": pa.int32(), "rank": pa.int32(), "end": pa.int32(), "removed": pa.bool_()}))
+
+    @F.arrow_udf(SPANS)
+    def all_spans(texts: pa.Array) -> pa.Array:
+        return pa.array((spans(text.as_py()) for text in texts), kind)
 
     return all_spans
 
 
-def _masked(text: str | None, spans) -> str | None:
+def _masked(text: str | None, spans: list[dict]) -> str | None:
     """The text with each span replaced by its kind, generalised words by ``[word]``, and removed words left out."""
-    if text is None or not len(spans):
+    if text is None or not spans:
         return text
     out, at = [], 0
     for s in spans:
@@ -193,9 +195,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     treated alike.
     """
 
-    @F.pandas_udf("string")
-    def masked(texts, spans):
-        return type(texts)([_masked(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array((_masked(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)), pa.string())
 
     return docs.withColumn("text", masked("text", personal_spans(F.col("text"), revealing_pairs(docs))))
 

@@ -108,18 +108,18 @@ def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float])
     """
     used, weights, bias = model
 
-    @F.pandas_udf("double")
-    def toxicity(texts):
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
         table = np.zeros(1 << BITS, dtype=np.float32)
         table[used] = weights
-        column, out = pa.array(texts, pa.large_string(), from_pandas=True), []
-        for start, stop in text_slices(column):
-            owner, found = text_features(column.slice(start, stop - start))
+        out = [np.empty(0)]
+        for start, stop in text_slices(texts):
+            owner, found = text_features(texts.slice(start, stop - start))
             there = np.flatnonzero(table[found])
             marks = np.unique(owner[there] << BITS | found[there])
             total = np.bincount(marks >> BITS, table[marks & ((1 << BITS) - 1)], stop - start) + bias
             out.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
-        return type(texts)(np.concatenate([np.empty(0), *out]))
+        return pa.array(np.concatenate(out))
 
     return docs.withColumn("toxicity", toxicity("text"))
 
