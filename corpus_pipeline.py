@@ -7,6 +7,7 @@ source tables.  Its result is written as Parquet and read again, so a stopped ru
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from sparkingest.llm.personal_data import without_personal_data
 from sparkingest.llm.toxicity import TOXIC_FROM, fit_toxicity, training_labels, with_toxicity
 from sparkingest.workspace import new_run_dir
 
+#: Rows that go to a Python worker at once. Documents are much longer than the rows that Spark's default is meant for.
+ROWS_AT_ONCE = 1000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold."""
@@ -47,12 +51,22 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage, in a session that hands few documents at once to Python workers."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near duplicates", drop_near_duplicates),
-    ("benchmark decontamination", drop_leaks),
-    ("personal data", mask_personal_data),
-    ("packing", pack),
+    ("toxicity", in_small_batches(drop_toxic)),
+    ("near duplicates", in_small_batches(drop_near_duplicates)),
+    ("benchmark decontamination", in_small_batches(drop_leaks)),
+    ("personal data", in_small_batches(mask_personal_data)),
+    ("packing", in_small_batches(pack)),
 ]
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkingest.llm.words import release_memory
 from sparkingest.workspace import new_run_dir
 
 #: The split pattern that belongs to the rank file.
@@ -80,6 +81,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, size: int, end_id: int
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
             columns = zip(*out, strict=True) if out else [[]] * len(names)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pieces, PIECES)
 

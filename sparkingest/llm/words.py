@@ -7,6 +7,7 @@ alone, so they agree between tasks and runs.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -123,8 +124,11 @@ def text_words(column: pa.Array | pa.ChunkedArray, lower: bool = True, bare: boo
 
 
 def release_memory() -> None:
-    """Hand freed Arrow memory back to the system; an idle worker would keep it through all later stages."""
+    """Hand freed memory back to the system; an idle worker would keep it through all later stages."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
 
 
 def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
