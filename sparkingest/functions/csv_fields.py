@@ -29,13 +29,13 @@ _RAW_FIELD = r'\G((?:[^,"]++|"[^"]*+")*+),'
 # One standard field: a quoted field or an unquoted field that does not start
 # with a quote (a quote later inside it is plain text), or nothing.
 _STD_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
-_STD_LINE = "^" + _STD_FIELD + "(?:," + _STD_FIELD + ")*+$"
+_STD_LINE = "^" + _STD_FIELD + "(?:," + _STD_FIELD + r")*+\z"
 _STD_EXTRACT = r"\G(" + _STD_FIELD + "),"
 
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_bom(line: Column, line_no: Column | None = None) -> Column:

@@ -23,9 +23,19 @@ JSON_KINDS = ("array", "boolean", "null", "number", "object", "string")
 _INT_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# Follows the document when it is parsed, so that text after it shows.
+_END = "#end of document#"
+
+
 def parse_json(text: Column | str) -> Column:
-    """Parse standard JSON text into a VARIANT; NULL for text that is not JSON."""
-    return F.try_parse_json(text)
+    """Parse standard JSON text into a VARIANT; NULL for text that is not one JSON document.
+
+    The parser stops after the first document of a text.  So the text is parsed as
+    the first of two array elements, and counts only if the second one follows it.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def evaluate_once(df, value: Column, name: str):
@@ -97,8 +107,9 @@ def _integral(x: Column) -> Column:
     as_double = F.try_variant_get(x, "$", "double")
     is_int = k.isin(*_INT_KINDS)
     is_number = json_kind(x) == "number"
-    decimal_no_fraction = k.startswith("DECIMAL(") & k.endswith(",0)")
-    integral = is_int | decimal_no_fraction | (is_number & (as_double == F.rint(as_double)))
+    # Exact decimals are judged by their digits; doubles can't tell large ones from their neighbours.
+    fraction = F.try_variant_get(x, "$", "string").rlike(r"\.[0-9]*[1-9]")
+    integral = is_int | F.when(k.startswith("DECIMAL("), ~fraction).otherwise(is_number & (as_double == F.rint(as_double)))
     problem = (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(~is_number | ~integral, F.lit("wrong_kind"))

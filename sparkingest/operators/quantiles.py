@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkingest.operators.joins import join_groups
+
 ACCURACY = 10_000
 
 
@@ -42,13 +44,13 @@ def group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     ).select(*keys, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"))
     # One pass: values below the bracket collapse into a single NULL-valued
     # count per group; values inside are counted per distinct value.
-    tagged = rows.join(bounds, keys).where(F.col("__v") <= F.col("__hi"))
+    tagged = join_groups(rows, bounds, keys).where(F.col("__v") <= F.col("__hi"))
     slot = F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))
     counted = tagged.groupBy(*keys, slot.alias("__v")).agg(F.count(F.lit(1)).alias("__c")).checkpoint()
     below = counted.where(F.col("__v").isNull()).select(*keys, F.col("__c").alias("__below"))
     inside = counted.where(F.col("__v").isNotNull())
     # Ranks (1-based) of the middle value(s): k1 = ceil(n/2), k2 = floor(n/2) + 1.
-    ranked = inside.join(bounds.select(*keys, "__n"), keys).join(below, keys, "left").fillna(0, ["__below"])
+    ranked = join_groups(join_groups(inside, bounds.select(*keys, "__n"), keys), below, keys, "left").fillna(0, ["__below"])
     w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("__upto", F.col("__below") + F.sum("__c").over(w))
     ranked = ranked.withColumn("__from", F.col("__upto") - F.col("__c") + 1)
@@ -61,6 +63,6 @@ def group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     found = hits.where(F.col("__m1").isNotNull() & F.col("__m2").isNotNull()).select(
         *keys, ((F.col("__m1") + F.col("__m2")) / 2).alias(out)
     )
-    missed = bounds.select(*keys).join(found.select(*keys), keys, "left_anti")
-    fallback = rows.join(missed, keys).groupBy(*keys).agg(F.median("__v").alias(out))
+    missed = join_groups(bounds.select(*keys), found.select(*keys), keys, "left_anti")
+    fallback = join_groups(rows, missed, keys).groupBy(*keys).agg(F.median("__v").alias(out))
     return found.unionByName(fallback.select(*keys, F.col(out).cast(found.schema[out].dataType)))

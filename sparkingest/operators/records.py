@@ -38,15 +38,30 @@ def parse_envelopes(responses: DataFrame, status_col: str = "status", body_col:
     Only status-200 rows are kept, and the status column is renamed
     ``http_status`` so it cannot clash with a record field named ``status``.
     ``data`` is NULL when the body is not a standard JSON object with an array
-    under ``data``; ``usable`` says whether it is not NULL.
+    under ``data``; ``usable`` says whether it is not NULL.  The parser refuses a whole body for one
+    object with a repeated key, or for its size; such a body is taken apart first and its
+    records are parsed one by one, so only the faulty ones are lost.
     """
     ok = responses.where(F.col(status_col) == 200).withColumnRenamed(status_col, "http_status")
     parsed = evaluate_once(ok, parse_json(F.col(body_col)), "__doc")
     doc = F.col("__doc")
-    data = F.when(json_kind(doc) == "object", as_array(get_field(doc, "data")))
+    data = F.when(doc.isNull(), _records_apart(F.col(body_col))).when(
+        json_kind(doc) == "object", as_array(get_field(doc, "data"))
+    )
     return evaluate_once(parsed, data, "data").withColumn("usable", F.col("data").isNotNull()).drop(body_col, "__doc")
 
 
+def _records_apart(body: Column) -> Column:
+    """The elements of ``data`` parsed one by one, NULL where one isn't JSON; NULL for a body that isn't JSON."""
+    whole = F.from_json(
+        F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')),
+        "body struct<data:array<string>>, end int, broken string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
+    )
+    good = whole["broken"].isNull() & (whole["end"] == 1)
+    return F.when(good, F.transform(whole["body"]["data"], lambda text: F.try_parse_json(text)))
+
+
 def explode_elements(parsed: DataFrame) -> DataFrame:
     """One row per element of ``data`` of a parsed response, plus one error row per bad body.
 
@@ -192,7 +207,7 @@ def checked_records(responses: DataFrame, schema: TableSchema) -> DataFrame:
     elems = check_elements(explode_elements(parse_envelopes(responses)), "elem", schema)
     violation = (
         F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.col("elem_kind") != "object", F.lit(NOT_OBJECT))
+        .when(F.coalesce("elem_kind", F.lit("")) != "object", F.lit(NOT_OBJECT))
         .otherwise(checked_first_violation(schema))
     )
     return elems.select("*", *checked_values(schema), violation.alias("violation")).drop(CHECKS)

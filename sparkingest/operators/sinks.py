@@ -7,9 +7,9 @@ the declared schema, and hidden folders (``_schema``, ``_loaded``) are
 skipped by Spark's file listing.
 
 * ``append`` adds rows and never touches existing files.
-* ``replace`` first writes the new rows to a staging folder; only when that
-  succeeded are the table's files swapped for the staged ones, so bad input
-  leaves the former rows in place.
+* ``replace`` writes the new rows as a new version beside the old one and then
+  records its number; readers take the highest recorded version, so a failure at
+  any point leaves the former rows in place.
 * ``IncrementalTable`` writes each load into its own ``load_id=N`` folder and
   records what it loaded afterwards; a run stopped between the two steps is
   simply redone under the same ``load_id``, overwriting its own folder, so no
@@ -88,25 +88,37 @@ class ParquetTable:
         """Select the table's columns by name, in table order, cast to the table types."""
         return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
+    def version(self) -> int:
+        """The number of completed replaces."""
+        try:
+            return self.spark.read.schema("version int").json(f"{self.path}/_versions").agg(F.max("version")).first()[0] or 0
+        except AnalysisException:
+            return 0
+
+    def _rows_path(self, version: int) -> str:
+        return f"{self.path}/_version-{version}" if version else self.path
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*[F.col(f"`{n}`") for n in self.names])
+        rows = self.spark.read.schema(self.schema).parquet(self._rows_path(self.version()))
+        return rows.select(*[F.col(f"`{n}`") for n in self.names])
 
     def append(self, df: DataFrame) -> None:
         """Add rows, keeping every existing row; the same batch twice is added twice."""
         self.create_if_needed()
-        self.conform(df).write.mode("append").parquet(self.path)
+        self.conform(df).write.mode("append").parquet(self._rows_path(self.version()))
 
-    def replace(self, df: DataFrame, staging_path: str) -> None:
-        """Replace all rows with ``df``; if computing ``df`` fails, the old rows stay.
+    def replace(self, df: DataFrame) -> None:
+        """Replace all rows with ``df``; if anything fails on the way, the old rows stay.
 
-        The batch is fully written to ``staging_path`` first.  The swap then
-        only copies already-written Parquet files, which cannot fail on data.
+        Recording the new version is one small write, and the only step that readers notice.
         """
         self.create_if_needed()
-        self.conform(df).write.mode("overwrite").parquet(staging_path)
-        staged = self.spark.read.schema(self.schema).parquet(staging_path)
-        staged.write.mode("overwrite").parquet(self.path)
-        _write_marker(self.spark, self.path, self.schema)
+        version = self.version() + 1
+        self.conform(df).write.mode("overwrite").parquet(self._rows_path(version))
+        self._record(version)
+
+    def _record(self, version: int) -> None:
+        self.spark.range(1).select(F.lit(version).alias("version")).write.mode("append").json(f"{self.path}/_versions")
 
 
 class IncrementalTable(ParquetTable):

@@ -85,25 +85,23 @@ def load_api_records(
     schema: TableSchema,
     table: ParquetTable,
     mode: str = "append",
-    staging_path: str | None = None,
 ) -> LoadResult:
     """Load the accepted records of ``responses`` into ``table``.
 
     ``responses`` has ``response_id, url, fetched_at, status, body``.
     ``mode`` is ``append``, ``strict`` (raise ``LoadRejected`` naming the
-    first failed fetch or rejected record and write nothing) or ``replace``
-    (stage, then swap; needs ``staging_path``).  The table is created from
+    first failed fetch or rejected record and write nothing) or ``replace``.  The table is created from
     the schema when missing.
     """
     # Checked once, then written to the table and to quarantine.
     checked = checked_records(responses, schema).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _write_checked(spark, responses, checked, schema, table, mode, staging_path)
+        return _write_checked(spark, responses, checked, schema, table, mode)
     finally:
         checked.unpersist()
 
 
-def _write_checked(spark, responses, checked, schema, table, mode, staging_path) -> LoadResult:
+def _write_checked(spark, responses, checked, schema, table, mode) -> LoadResult:
     if mode == "strict":
         first_failed = (
             responses.where(F.col("status") != 200).orderBy("response_id").select("url", "status").limit(1).collect()
@@ -128,9 +126,7 @@ def _write_checked(spark, responses, checked, schema, table, mode, staging_path)
     loaded = Observation("loaded")
     accepted = accepted.observe(loaded, F.count(F.lit(1)).alias("n"))
     if mode == "replace":
-        if staging_path is None:
-            raise ValueError("replace needs a staging path")
-        table.replace(accepted, staging_path)
+        table.replace(accepted)
     else:
         table.append(accepted)
     rejected = Observation("rejected")
@@ -193,7 +189,7 @@ def load_api_users_replace(spark: SparkSession, tables_dir: str, entry_name: str
     old = spark.createDataFrame([(-1, "former row", "former@example.invalid", "none", "none")], schema.struct)
     table.append(old)
     chosen = latest_usable_fetches(entry_responses(spark, tables_dir, entry_name))
-    load_api_records(spark, chosen, schema, table, mode="replace", staging_path=f"{run}/staging")
+    load_api_records(spark, chosen, schema, table, mode="replace")
     return table.read()
 
 
@@ -310,13 +306,13 @@ def table_truncate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("violation").isNull()
     )
     table.append(accepted.select(*schema.names))
-    table.replace(accepted.where(F.col("status") == "active").select(*schema.names), f"{run}/staging1")
+    table.replace(accepted.where(F.col("status") == "active").select(*schema.names))
     failing = accepted.select(
         F.when(F.col("pos") == 3, F.raise_error(F.lit("simulated write failure"))).otherwise(F.col("id")).alias("id"),
         *schema.names[1:],
     )
     try:
-        table.replace(failing, f"{run}/staging2")
+        table.replace(failing)
     except Exception as exc:  # the failed replace is the point of this job
         if "simulated write failure" not in str(exc):
             raise

@@ -65,8 +65,8 @@ class LoadEntry:
 
     @property
     def target(self) -> str | None:
-        table = self.get("tableid")
-        return None if table is None else f"{self.get('datasetid')}.{table}"
+        database, table = self.get("datasetid"), self.get("tableid")
+        return None if database is None or table is None else f"{database}.{table}"
 
 
 def entry_names(spark: SparkSession, tables_dir: str) -> list[str]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkingest.functions.numbers import is_suppressed, to_decimal
 from sparkingest.operators.csv_lines import bind_standard
+from sparkingest.operators.joins import join_groups
 from sparkingest.operators.quantiles import group_median
 from sparkingest.plans.csv_loads import prepared_lines
 from sparkingest.plans.inputs import read_spread, table_schema
@@ -80,13 +81,15 @@ def survey_yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["industry_code", "rme_size_grp", "variable", "unit"]
     totals = (
         survey_rows(spark, tables_dir)
-        .where(F.col("year").rlike(r"^[0-9]{4}$") & F.col("num").isNotNull())
+        .where(F.col("year").rlike(r"^[0-9]{4}\z") & F.col("num").isNotNull())
         .groupBy(*keys, F.col("year").cast("int").alias("year"))
         .agg(F.sum("num").cast("decimal(38,9)").alias("total"))
     )
     prev = totals.select(*keys, (F.col("year") + 1).alias("year"), F.col("total").alias("prev_total"))
-    return totals.join(prev, keys + ["year"], "left").select(
-        *keys, "year", "total", "prev_total", (F.col("total") - F.col("prev_total")).cast("decimal(38,9)").alias("change")
+    # One digit less in front leaves room for all nine decimals of the difference.
+    total, before = (F.col(c).cast("decimal(37,9)") for c in ("total", "prev_total"))
+    return join_groups(totals, prev, keys + ["year"], "left").select(
+        *keys, "year", "total", "prev_total", (total - before).cast("decimal(38,9)").alias("change")
     )
 
 
@@ -154,11 +157,11 @@ def survey_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Parsed once and checkpointed: the rows feed two medians and the final scores.
     rows = survey_rows(spark, tables_dir).where(F.col("num").isNotNull()).checkpoint()
     med = group_median(rows, keys, "num", "m")
-    dev = rows.join(med, keys).withColumn("dev", F.abs(F.col("num") - F.col("m")))
+    dev = join_groups(rows, med, keys).withColumn("dev", F.abs(F.col("num") - F.col("m")))
     mad = group_median(dev, keys, "dev", "mad")
     score = F.lit(0.6745) * (F.col("num") - F.col("m")).cast("double") / F.col("mad").cast("double")
     return (
-        dev.join(mad.where(F.col("mad") > 0), keys)
+        join_groups(dev, mad.where(F.col("mad") > 0), keys)
         .withColumn("score", score)
         .where(F.abs(F.col("score")) > 3.5)
         .select("file_name", "line_no", *keys, F.col("num").alias("value"), "score")
@@ -194,10 +197,10 @@ def impute_values(targets: DataFrame, published: DataFrame) -> DataFrame:
     out = targets
     for name, keys in IMPUTATION_LEVELS:
         sizes = published.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"n_{name}"))
-        stats = group_median(published, keys, "num", f"m_{name}").join(sizes, keys).where(
+        stats = join_groups(group_median(published, keys, "num", f"m_{name}"), sizes, keys).where(
             F.col(f"n_{name}") >= MIN_GROUP_SIZE
         )
-        out = out.join(stats, keys, "left")
+        out = join_groups(out, stats, keys, "left")
     estimate = F.coalesce(*[F.col(f"m_{n}") for n, _ in IMPUTATION_LEVELS])
     basis = F.coalesce(*[F.when(F.col(f"m_{n}").isNotNull(), F.lit(n)) for n, _ in IMPUTATION_LEVELS])
     n_basis = F.coalesce(*[F.when(F.col(f"m_{n}").isNotNull(), F.col(f"n_{n}")) for n, _ in IMPUTATION_LEVELS])

@@ -117,7 +117,8 @@ def fetch_responses(
 ) -> DataFrame:
     """Fetch every address in ``addresses[url_col]`` on executors.
 
-    Output: the ``keep`` columns, ``url``, ``status``, ``content_type``,
+    Addresses are dealt out evenly over all cores, however few partitions they come in, and
+    each response is handed on as it arrives.  Output: the ``keep`` columns, ``url``, ``status``, ``content_type``,
     ``body`` and ``n_bytes`` (UTF-8 length of the body).
     """
     keep = keep or []
@@ -130,7 +131,6 @@ def fetch_responses(
         import pandas as pd
 
         for pdf in batches:
-            rows = []
             for rec in pdf.to_dict("records"):
                 url = rec[url_col]
                 status, content_type, body = get(url)
@@ -144,10 +144,10 @@ def fetch_responses(
                     body=None if body is None else body.decode("utf-8"),
                     n_bytes=None if body is None else len(body),
                 )
-                rows.append(row)
-            yield pd.DataFrame(rows, columns=keep + ["url", "status", "content_type", "body", "n_bytes"])
+                yield pd.DataFrame([row], columns=keep + ["url", "status", "content_type", "body", "n_bytes"])
 
-    return addresses.select(*keep, url_col).mapInPandas(fetch, out_schema)
+    tasks = max(addresses.sparkSession.sparkContext.defaultParallelism, addresses.rdd.getNumPartitions())
+    return addresses.select(*keep, url_col).repartition(tasks).mapInPandas(fetch, out_schema)
 
 
 class PageRange(InputPartition):

@@ -22,13 +22,13 @@ def test_create_append_replace(spark):
     table.append(batch)
     table.append(batch)
     assert sorted(map(tuple, table.read().collect()), key=str) == sorted([(1, "a"), (2, None)] * 2, key=str)
-    table.replace(spark.createDataFrame([(3, "c")], SCHEMA), f"{run}/stage1")
+    table.replace(spark.createDataFrame([(3, "c")], SCHEMA))
     assert [tuple(r) for r in table.read().collect()] == [(3, "c")]
     failing = spark.createDataFrame([(4, "d"), (5, "e")], SCHEMA).select(
         F.when(F.col("id") == 5, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"), "name"
     )
     with pytest.raises(Exception):
-        table.replace(failing, f"{run}/stage2")
+        table.replace(failing)
     assert [tuple(r) for r in table.read().collect()] == [(3, "c")]
 
 
