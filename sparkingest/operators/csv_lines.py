@@ -36,11 +36,13 @@ def glob_regex(pattern: str) -> str:
             out.append("[^/]")
         else:
             out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def matching_files(lines: DataFrame, pattern: str, file_col: str = "file_name") -> DataFrame:
-    return lines.where(F.col(file_col).rlike(glob_regex(pattern)))
+    """Lines of the files that match a glob; its fixed beginning also filters the scan."""
+    fixed = re.split(r"[*?]", pattern)[0]
+    return lines.where(F.col(file_col).startswith(fixed) & F.col(file_col).rlike(glob_regex(pattern)))
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
