@@ -123,23 +123,6 @@ def _check_field(elem: Column, name: str, spark_type: str, nullable: bool = Fals
     return checked["reason"], checked["value"]
 
 
-def field_violations(elem: Column, schema: TableSchema) -> Column:
-    """``array<struct<field, reason>>`` of every failing declared field, in schema order.
-
-    A column expression for small inputs and higher-order functions; row
-    pipelines use ``check_elements``, which computes each check once.
-    """
-    reasons = [(name, _check_field(elem, name, t, name in schema.nullable)[0]) for name, _, t in schema.fields]
-    return F.array_compact(
-        F.array(*[F.when(r.isNotNull(), F.struct(F.lit(n).alias("field"), r.alias("reason"))) for n, r in reasons])
-    )
-
-
-def typed_fields(elem: Column, schema: TableSchema) -> list[Column]:
-    """Typed value columns of an object element; NULL where a field fails its check."""
-    return [_check_field(elem, name, t, name in schema.nullable)[1].alias(name) for name, _, t in schema.fields]
-
-
 def first_violation(elem: Column, schema: TableSchema) -> Column:
     """``'field:reason'`` for the first failing field, ``'not_object'``, or NULL when accepted."""
     firsts = []

@@ -212,7 +212,3 @@ class RestPagesDataSource(DataSource):
 def register(spark) -> None:
     """Make ``format("rest_pages")`` available in this session."""
     spark.dataSource.register(RestPagesDataSource)
-
-
-def byte_length(col: str) -> F.Column:
-    return F.octet_length(F.col(col)).cast("bigint")

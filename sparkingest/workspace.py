@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -45,12 +44,3 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared root, unique to this run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists at ``path`` (checked through Spark's file listing)."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
