@@ -10,8 +10,10 @@ when one user holds a third of all rows, that task does a third of the job.
    row -- carries the maximum of all earlier buckets forward;
 4. the carry joins back on (key, bucket) and the larger of the two wins.
 
-Running maxima of ordered structs express "previous row" (lag), "latest
-record at or before" (as-of join) and "start of the current session".
+Running maxima of ordered structs express "previous row" (lag) and "latest
+record at or before" (as-of join).
+
+``sessions`` counts events per (key, time slot) first and orders only those counts.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkingest.functions.time_buckets import floor_to
+
 
 def prefix_max(
     df: DataFrame,
@@ -48,3 +52,23 @@ def prefix_max(
     carry = per_bucket.select(*keys, "__bucket", F.max("__bucket_max").over(earlier).alias("__carry"))
     joined = df.join(carry, keys + ["__bucket"], "left")
     return joined.withColumn(out, F.greatest("__within", "__carry")).drop("__bucket", "__value", "__within", "__carry")
+
+
+def sessions(events: DataFrame, key: str, time: str, gap_micros: int) -> DataFrame:
+    """Per ``key``, runs of events of which each follows the one before by at most ``gap_micros``.
+
+    Returns ``key, session_start, session_end, n_events``.  Events in one slot of that length always share a
+    session, so the slots' first and last times are all that needs ordering: their number depends on the time
+    covered, not on how many events a key has.  Events without a time are left out.
+    """
+    slot = floor_to(F.col(time), gap_micros).alias("slot")
+    slots = events.where(F.col(time).isNotNull()).groupBy(key, slot).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    in_order = Window.partitionBy(key).orderBy("slot")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = slots.withColumn("begins", F.when(silence <= gap_micros, 0).otherwise(1))
+    numbered = begins.withColumn("session", F.sum("begins").over(in_order))
+    return numbered.groupBy(key, "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n_events")
+    ).drop("session")

@@ -14,9 +14,11 @@ skipped by Spark's file listing.
   records what it loaded afterwards; a run stopped between the two steps is
   simply redone under the same ``load_id``, overwriting its own folder, so no
   row is ever written twice.
-* ``KeyedTable`` keeps one row per key, hash-partitioned into ``key_bucket``
-  folders; a merge rewrites only the buckets the batch touches, with dynamic
-  partition overwrite.
+* ``merge`` combines a batch with the current rows, one row per key, and replaces
+  the table with the outcome.  It is one shuffle on the keys, spread over as many
+  tasks as Spark chooses, and as safe as any other replace.
+
+Former versions stay on storage until somebody deletes them.
 """
 
 from __future__ import annotations
@@ -24,13 +26,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMA_MARKER = "_schema"
+#: Marks the batch's rows in a merge.
+NEW_ROW = "__new_row"
 
 
 def _write_marker(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -117,6 +120,16 @@ class ParquetTable:
         self.conform(df).write.mode("overwrite").parquet(self._rows_path(version))
         self._record(version)
 
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows with what ``combine`` makes of current and new rows together.
+
+        ``combine`` tells them apart by the column ``__new_row``, 1 for rows of ``batch``, and returns one
+        row per key; if it picks the winner by an ordering, merging a batch again changes nothing.
+        """
+        self.create_if_needed()
+        new = self.conform(batch).withColumn(NEW_ROW, F.lit(1))
+        self.replace(combine(self.read().withColumn(NEW_ROW, F.lit(0)).unionByName(new)))
+
     def _record(self, version: int) -> None:
         self.spark.range(1).select(F.lit(version).alias("version")).write.mode("append").json(f"{self.path}/_versions")
 
@@ -164,76 +177,11 @@ class IncrementalTable(ParquetTable):
         return candidates.join(done, candidates[item_col] == done["__item"], "left_anti")
 
 
-KEY_BUCKET = "key_bucket"
-NEW_ROW = "__new_row"
-
-
-class KeyedTable(ParquetTable):
-    """A table with one row per key, stored in ``key_bucket=B`` hash partitions.
-
-    ``merge`` combines a batch with the current rows of the buckets it
-    touches and rewrites just those buckets.  The combine function receives
-    current and new rows together (column ``__new_row`` is 1 for batch rows)
-    and must return one row per key; when it picks a winner by an ordering,
-    merging the same batch again changes nothing.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        buckets: int = 64,
-    ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _read_bucketed(self) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        return self._read_bucketed().select(*[F.col(f"`{n}`") for n in self.names])
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], staging_path: str) -> None:
-        self.create_if_needed()
-        new = self.conform(batch).withColumn(KEY_BUCKET, self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._merge(new, combine, staging_path)
-        finally:
-            new.unpersist()
-
-    def _merge(self, new: DataFrame, combine: Callable[[DataFrame], DataFrame], staging_path: str) -> None:
-        # At most `buckets` small integers reach the driver.
-        touched = sorted(r[0] for r in new.select(KEY_BUCKET).distinct().collect())
-        if not touched:
-            return
-        current = self._read_bucketed().where(F.col(KEY_BUCKET).isin(touched)).withColumn(NEW_ROW, F.lit(0))
-        merged = combine(current.unionByName(new.withColumn(NEW_ROW, F.lit(1)))).select(*self.names, KEY_BUCKET)
-        # Clustered by bucket, so each bucket folder gets one file per write.
-        merged.repartition(KEY_BUCKET).write.mode("overwrite").partitionBy(KEY_BUCKET).parquet(staging_path)
-        staged = self.spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType())])
-        ).parquet(staging_path)
-        (
-            staged.repartition(KEY_BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(KEY_BUCKET)
-            .parquet(self.path)
-        )
-
-
 def latest_per_key(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A combine function keeping, per key, the row that is largest by ``order``.
 
-    Implemented as a hash aggregation of ``max(struct(order..., row))``, which
-    pre-aggregates on the map side, so a hot key never lands whole in one task.
+    An aggregation of ``max(struct(order..., row))``: Spark sorts rows that hold text instead of
+    hashing them, but it aggregates before the shuffle too, so a hot key never lands whole in one task.
     """
 
     def combine(df: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from sparkingest.functions.json_values import get_field
 from sparkingest.functions.schema_docs import TableSchema
 from sparkingest.operators.conform import project_columns
-from sparkingest.operators.records import checked_records, parse_envelopes
-from sparkingest.operators.sinks import IncrementalTable, KeyedTable, ParquetTable, latest_per_key
+from sparkingest.operators.records import accepted_records, checked_records, parse_envelopes
+from sparkingest.operators.sinks import IncrementalTable, ParquetTable, latest_per_key
 from sparkingest.plans.inputs import load_entry, read_spread, table_schema
 from sparkingest.workspace import new_run_dir
 
@@ -178,16 +178,15 @@ def latest_usable_fetches(responses: DataFrame) -> DataFrame:
     return responses.join(chosen, "response_id", "left_semi")
 
 
-def load_api_users_replace(spark: SparkSession, tables_dir: str, entry_name: str = "users_main") -> DataFrame:
+def load_api_users_replace(
+    spark: SparkSession, tables_dir: str, entry_name: str = "users_main", folder: str | None = None
+) -> DataFrame:
     """Full refresh: replace the entry's table with the latest usable fetch of every page url.
 
-    The table starts with unrelated rows, which the replace removes.
+    ``folder`` holds the tables of all entries; without it, the table is a new one.
     """
-    run = new_run_dir(spark, "load_api_users_replace")
-    schema, path = entry_target(spark, tables_dir, entry_name, run)
+    schema, path = entry_target(spark, tables_dir, entry_name, folder or new_run_dir(spark, "load_api_users_replace"))
     table = ParquetTable(spark, path, schema.struct)
-    old = spark.createDataFrame([(-1, "former row", "former@example.invalid", "none", "none")], schema.struct)
-    table.append(old)
     chosen = latest_usable_fetches(entry_responses(spark, tables_dir, entry_name))
     load_api_records(spark, chosen, schema, table, mode="replace")
     return table.read()
@@ -261,23 +260,21 @@ def current_users(responses: DataFrame, schema: TableSchema) -> DataFrame:
     return latest_per_key(["id"], ["last_fetched_at", "last_response_id", "pos"])(versions).drop("pos")
 
 
-def upsert_users(spark: SparkSession, table: KeyedTable, responses: DataFrame, schema: TableSchema, staging: str) -> None:
+def upsert_users(table: ParquetTable, responses: DataFrame, schema: TableSchema) -> None:
     """Merge a batch of responses into a table keyed by id, keeping the latest version per id."""
-    batch = current_users(responses, schema)
-    table.merge(batch, latest_per_key(["id"], ["last_fetched_at", "last_response_id"]), staging)
+    table.merge(current_users(responses, schema), latest_per_key(["id"], ["last_fetched_at", "last_response_id"]))
 
 
 def upsert_users_from_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge both entries' records in two batches (before and from 2026-04-01), then the second again."""
     run = new_run_dir(spark, "upsert_users_from_api")
     schema = table_schema(spark, tables_dir, "USERS")
-    table = KeyedTable(spark, f"{run}/USERS_CURRENT", upsert_schema(schema), ["id"])
+    table = ParquetTable(spark, f"{run}/USERS_CURRENT", upsert_schema(schema))
     responses = read_spread(spark, tables_dir, "api_responses")
     cut = F.lit("2026-04-01 00:00:00").cast("timestamp")
-    upsert_users(spark, table, responses.where(F.col("fetched_at") < cut), schema, f"{run}/staging1")
     later = responses.where(F.col("fetched_at") >= cut)
-    upsert_users(spark, table, later, schema, f"{run}/staging2")
-    upsert_users(spark, table, later, schema, f"{run}/staging3")
+    for batch in (responses.where(F.col("fetched_at") < cut), later, later):
+        upsert_users(table, batch, schema)
     return table.read()
 
 
@@ -293,29 +290,13 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
-def table_truncate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace all users with the active ones, then attempt a replace that fails part-way.
-
-    The failing batch raises while it is being written; because replace
-    stages first, the active users stay.
-    """
-    run = new_run_dir(spark, "table_truncate_load")
+def table_truncate_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Load all accepted users into the table USERS in ``folder``, then replace them with the active ones."""
     schema = table_schema(spark, tables_dir, "USERS")
-    table = ParquetTable(spark, f"{run}/USERS", schema.struct)
-    accepted = checked_records(read_spread(spark, tables_dir, "api_responses"), schema).where(
-        F.col("violation").isNull()
-    )
-    table.append(accepted.select(*schema.names))
-    table.replace(accepted.where(F.col("status") == "active").select(*schema.names))
-    failing = accepted.select(
-        F.when(F.col("pos") == 3, F.raise_error(F.lit("simulated write failure"))).otherwise(F.col("id")).alias("id"),
-        *schema.names[1:],
-    )
-    try:
-        table.replace(failing)
-    except Exception as exc:  # the failed replace is the point of this job
-        if "simulated write failure" not in str(exc):
-            raise
+    table = ParquetTable(spark, f"{folder or new_run_dir(spark, 'table_truncate_load')}/USERS", schema.struct)
+    users = accepted_records(read_spread(spark, tables_dir, "api_responses"), schema).select(*schema.names)
+    table.append(users)
+    table.replace(users.where(F.col("status") == "active"))
     return table.read()
 
 

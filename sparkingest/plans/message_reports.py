@@ -6,8 +6,8 @@ deliveries to the earliest one per message id (a hash aggregation with
 map-side pre-aggregation); analyses of *deliveries* use every row.
 
 User 4242 holds about a tenth of all messages, so nothing here partitions by
-user id alone: counts are partial aggregations, and ordered work per user
-(sessions, as-of lookups) goes through ``prefix_max`` over (user, hour).
+user id alone: counts are partial aggregations, sessions order half-hourly counts,
+and as-of lookups go through ``prefix_max`` over (user, day).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from sparkingest.operators.messages import (
     payload_id,
     unwrap,
 )
-from sparkingest.operators.ordered import prefix_max
+from sparkingest.operators.ordered import prefix_max, sessions
 from sparkingest.plans.api_loads import versioned_records
 from sparkingest.plans.inputs import read_spread, table_schema
 from sparkingest.workspace import new_run_dir
@@ -188,17 +188,8 @@ def message_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, runs of messages no more than thirty minutes apart by publish time."""
-    msgs = user_messages(spark, tables_dir).select("id", "message_id", F.col("publish_time").alias("t"))
-    hour = floor_to(F.col("t"), MICROS_PER_HOUR)
-    order = [F.col("t"), F.col("message_id")]
-    with_prev = prefix_max(msgs, ["id"], hour, order, F.col("t"), "prev_t", include_current=False)
-    gap = F.unix_micros("t") - F.unix_micros("prev_t")
-    is_new = F.col("prev_t").isNull() | (gap > F.lit(SESSION_GAP_MICROS))
-    starts = with_prev.withColumn("start_t", F.when(is_new, F.col("t")))
-    sessions = prefix_max(starts, ["id"], hour, order, F.col("start_t"), "session_start")
-    return sessions.groupBy("id", "session_start").agg(
-        F.max("t").alias("session_end"), F.count(F.lit(1)).alias("n_messages")
-    )
+    found = sessions(user_messages(spark, tables_dir), "id", "publish_time", SESSION_GAP_MICROS)
+    return found.withColumnRenamed("n_events", "n_messages")
 
 
 def status_asof_message(spark: SparkSession, tables_dir: str) -> DataFrame:

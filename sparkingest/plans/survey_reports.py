@@ -171,39 +171,38 @@ def survey_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def survey_value_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimates for suppressed or missing values, learned from published values.
 
-    Each row without a numeric value gets the median of published values of
-    the most specific group that has enough of them: same industry, size
-    group, variable and unit across years; else same industry, variable and
-    unit; else same variable and unit.  ``basis`` names the group used and
-    ``n_basis`` its size.
+    See ``impute_values`` for the method and the columns.
     """
     rows = survey_rows(spark, tables_dir).checkpoint()
     return impute_values(rows.where(F.col("num").isNull()), rows.where(F.col("num").isNotNull()))
 
 
-# A group is used only when it holds at least this many published values;
-# medians of two or three values generalise worse than a broader group's.
-MIN_GROUP_SIZE = 20
-
+# Groups of published values, from the broadest to the most specific.
 IMPUTATION_LEVELS = [
-    ("industry_size", ["industry_code", "rme_size_grp", "variable", "unit"]),
-    ("industry", ["industry_code", "variable", "unit"]),
     ("variable", ["variable", "unit"]),
+    ("industry", ["industry_code", "variable", "unit"]),
+    ("industry_size", ["industry_code", "rme_size_grp", "variable", "unit"]),
 ]
 
 
-def impute_values(targets: DataFrame, published: DataFrame) -> DataFrame:
-    """Fill ``targets`` with group medians of ``published`` at the most specific level available."""
+def impute_values(targets: DataFrame, published: DataFrame, weight: float = 100.0) -> DataFrame:
+    """Estimate the values of ``targets`` from medians of ``published`` values of alike rows.
+
+    The estimate starts with the median of the same variable and unit.  The medians of the same
+    industry, and then of the same size group too, draw it towards them, each by its number of values against
+    ``weight``: values are heavy-tailed, so a median of few changes little.  ``basis`` names the most specific group
+    that has published values and ``n_basis`` counts them; without any, all three are null.
+    """
     out = targets
+    estimate, basis, n_basis = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("long")
     for name, keys in IMPUTATION_LEVELS:
-        sizes = published.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"n_{name}"))
-        stats = join_groups(group_median(published, keys, "num", f"m_{name}"), sizes, keys).where(
-            F.col(f"n_{name}") >= MIN_GROUP_SIZE
-        )
+        sizes = published.groupBy(*keys).agg(F.count("num").alias(f"n_{name}"))
+        stats = join_groups(group_median(published, keys, "num", f"m_{name}"), sizes, keys)
         out = join_groups(out, stats, keys, "left")
-    estimate = F.coalesce(*[F.col(f"m_{n}") for n, _ in IMPUTATION_LEVELS])
-    basis = F.coalesce(*[F.when(F.col(f"m_{n}").isNotNull(), F.lit(n)) for n, _ in IMPUTATION_LEVELS])
-    n_basis = F.coalesce(*[F.when(F.col(f"m_{n}").isNotNull(), F.col(f"n_{n}")) for n, _ in IMPUTATION_LEVELS])
+        n, median = F.col(f"n_{name}"), F.col(f"m_{name}").cast("double")
+        blended = F.coalesce((n * median + weight * estimate) / (n + weight), median)
+        estimate = F.when(median.isNull(), estimate).otherwise(blended)
+        basis, n_basis = F.when(median.isNull(), basis).otherwise(F.lit(name)), F.when(median.isNull(), n_basis).otherwise(n)
     return out.select(
         "file_name",
         "line_no",

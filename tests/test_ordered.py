@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from sparkingest.functions.time_buckets import MICROS_PER_HOUR, floor_to
-from sparkingest.operators.ordered import prefix_max
+from sparkingest.operators.ordered import prefix_max, sessions
 
 
 def brute_sessions(events, gap_s=1800):
@@ -43,12 +43,15 @@ def test_sessions_match_brute_force(spark):
     prev = prefix_max(df, ["id"], hour, order, F.col("t"), "prev_t", include_current=False)
     gap = F.unix_micros("t") - F.unix_micros("prev_t")
     starts = prev.withColumn("start_t", F.when(F.col("prev_t").isNull() | (gap > 1800 * 10**6), F.col("t")))
-    sessions = prefix_max(starts, ["id"], hour, order, F.col("start_t"), "s")
+    marked = prefix_max(starts, ["id"], hour, order, F.col("start_t"), "s")
     got = {
         (r.id, r.s): (r.e, r.n)
-        for r in sessions.groupBy("id", "s").agg(F.max("t").alias("e"), F.count(F.lit(1)).alias("n")).collect()
+        for r in marked.groupBy("id", "s").agg(F.max("t").alias("e"), F.count(F.lit(1)).alias("n")).collect()
     }
     assert got == brute_sessions(events)
+    direct = sessions(df, "id", "t", 1800 * 10**6).collect()
+    assert {(r.id, r.session_start): (r.session_end, r.n_events) for r in direct} == brute_sessions(events)
+    assert len(direct) == len(got)
 
 
 def test_asof_matches_brute_force(spark):

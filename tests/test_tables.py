@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkingest.operators.sinks import IncrementalTable, KeyedTable, ParquetTable, latest_per_key
+from sparkingest.operators.sinks import IncrementalTable, ParquetTable, latest_per_key
 from sparkingest.workspace import new_run_dir
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
@@ -66,12 +66,12 @@ def test_incremental_restart_never_duplicates(spark):
 def test_keyed_merge_is_idempotent(spark):
     run = new_run_dir(spark, "t")
     schema = T.StructType(SCHEMA.fields + [T.StructField("v", T.LongType())])
-    table = KeyedTable(spark, f"{run}/K", schema, ["id"], buckets=4)
+    table = ParquetTable(spark, f"{run}/K", schema)
     combine = latest_per_key(["id"], ["v"])
     first = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], schema)
     second = spark.createDataFrame([(2, "b2", 2), (3, "c", 1), (1, "old", 0)], schema)
-    table.merge(first, combine, f"{run}/s1")
-    table.merge(second, combine, f"{run}/s2")
+    table.merge(first, combine)
+    table.merge(second, combine)
     once = sorted(map(tuple, table.read().collect()))
-    table.merge(second, combine, f"{run}/s3")
+    table.merge(second, combine)
     assert sorted(map(tuple, table.read().collect())) == once == [(1, "a", 1), (2, "b2", 2), (3, "c", 1)]
