@@ -26,8 +26,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,10 +35,16 @@ SCHEMA_MARKER = "_schema"
 NEW_ROW = "__new_row"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether storage holds a file or folder; asks the file system, since a failed query would be logged as an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def _write_marker(spark: SparkSession, path: str, schema: T.StructType) -> None:
     (
-        spark.createDataFrame([(schema.json(),)], "value string")
-        .coalesce(1)
+        spark.range(1, numPartitions=1)
+        .select(F.lit(schema.json()).alias("value"))
         .write.mode("overwrite")
         .text(f"{path}/{SCHEMA_MARKER}")
     )
@@ -47,13 +52,9 @@ def _write_marker(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> T.StructType | None:
     """The schema recorded in a table folder, or None if there is no table."""
-    try:
-        rows = spark.read.text(f"{path}/{SCHEMA_MARKER}").collect()
-    except AnalysisException:
-        return None
-    if not rows:
-        return None
-    return T.StructType.fromJson(json.loads(rows[0].value))
+    marker = f"{path}/{SCHEMA_MARKER}"
+    rows = spark.read.text(marker).collect() if path_exists(spark, marker) else []
+    return T.StructType.fromJson(json.loads(rows[0].value)) if rows else None
 
 
 class ParquetTable:
@@ -93,10 +94,10 @@ class ParquetTable:
 
     def version(self) -> int:
         """The number of completed replaces."""
-        try:
-            return self.spark.read.schema("version int").json(f"{self.path}/_versions").agg(F.max("version")).first()[0] or 0
-        except AnalysisException:
+        versions = f"{self.path}/_versions"
+        if not path_exists(self.spark, versions):
             return 0
+        return self.spark.read.schema("version int").json(versions).agg(F.max("version")).first()[0] or 0
 
     def _rows_path(self, version: int) -> str:
         return f"{self.path}/_version-{version}" if version else self.path
@@ -110,6 +111,13 @@ class ParquetTable:
         self.create_if_needed()
         self.conform(df).write.mode("append").parquet(self._rows_path(self.version()))
 
+    def load(self, df: DataFrame, replace: bool = False) -> int:
+        """Append ``df``, or replace all rows with it, and return the number of rows written."""
+        written = Observation()
+        observed = df.observe(written, F.count(F.lit(1)).alias("n"))
+        (self.replace if replace else self.append)(observed)
+        return int(written.get["n"])
+
     def replace(self, df: DataFrame) -> None:
         """Replace all rows with ``df``; if anything fails on the way, the old rows stay.
 
@@ -131,7 +139,7 @@ class ParquetTable:
         self.replace(combine(self.read().withColumn(NEW_ROW, F.lit(0)).unionByName(new)))
 
     def _record(self, version: int) -> None:
-        self.spark.range(1).select(F.lit(version).alias("version")).write.mode("append").json(f"{self.path}/_versions")
+        self.spark.range(1, numPartitions=1).select(F.lit(version).alias("version")).write.mode("append").json(f"{self.path}/_versions")
 
 
 class IncrementalTable(ParquetTable):
@@ -152,11 +160,10 @@ class IncrementalTable(ParquetTable):
         return self.spark.read.schema(full).parquet(self.path).select(*[F.col(f"`{n}`") for n in self.names])
 
     def loaded_items(self) -> DataFrame:
-        schema = f"item {self.item_type}, load_id bigint"
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/_loaded")
-        except AnalysisException:
+        schema, loaded = f"item {self.item_type}, load_id bigint", f"{self.path}/_loaded"
+        if not path_exists(self.spark, loaded):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(loaded)
 
     def next_load_id(self) -> int:
         row = self.loaded_items().agg(F.max("load_id").alias("m")).collect()[0]

@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,18 +121,10 @@ def _write_checked(spark, responses, checked, schema, table, mode) -> LoadResult
             raise LoadRejected(
                 f"response {r.response_id} ({r.url}) record {r.pos} rejected: {r.violation}; record: {r.raw}"
             )
-    table.create_if_needed()
     accepted = checked.where(F.col("violation").isNull()).select(*schema.names)
-    loaded = Observation("loaded")
-    accepted = accepted.observe(loaded, F.count(F.lit(1)).alias("n"))
-    if mode == "replace":
-        table.replace(accepted)
-    else:
-        table.append(accepted)
-    rejected = Observation("rejected")
-    quarantine = quarantine_table(spark, table)
-    quarantine.append(_quarantine_rows(responses, checked).observe(rejected, F.count(F.lit(1)).alias("n")))
-    return LoadResult(table, int(loaded.get["n"]), int(rejected.get["n"]))
+    loaded = table.load(accepted, replace=mode == "replace")
+    rejected = quarantine_table(spark, table).load(_quarantine_rows(responses, checked))
+    return LoadResult(table, loaded, rejected)
 
 
 def entry_target(spark: SparkSession, tables_dir: str, entry_name: str, run_dir: str) -> tuple[TableSchema, str]:

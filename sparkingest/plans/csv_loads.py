@@ -11,7 +11,7 @@ The whole load is a narrow scan-project-write stage.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,18 +90,9 @@ def _write_bound(spark: SparkSession, bound: DataFrame, schema: TableSchema, tab
         if first:
             r = first[0]
             raise LoadRejected(f"{r.file_name} line {r.line_no}: {r.violation}")
-    table.create_if_needed()
-    loaded, rejected = Observation("loaded"), Observation("rejected")
-    table.append(
-        bound.where(F.col("violation").isNull()).select(*schema.names).observe(loaded, F.count(F.lit(1)).alias("n"))
-    )
+    short = bound.where(F.col("violation").isNotNull()).select("file_name", "line_no", F.col("violation").alias("reason"), "line")
     quarantine = ParquetTable(spark, table.path + "__rejects", LINE_QUARANTINE_SCHEMA)
-    quarantine.append(
-        bound.where(F.col("violation").isNotNull())
-        .select("file_name", "line_no", F.col("violation").alias("reason"), "line")
-        .observe(rejected, F.count(F.lit(1)).alias("n"))
-    )
-    return LoadResult(table, int(loaded.get["n"]), int(rejected.get["n"]))
+    return LoadResult(table, table.load(bound.where(F.col("violation").isNull()).select(*schema.names)), quarantine.load(short))
 
 
 def csv_entry(spark: SparkSession, tables_dir: str, entry_name: str, run_dir: str) -> tuple[TableSchema, str, str]:
