@@ -9,7 +9,6 @@ term, and above a second one removed.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
 from hashlib import sha256
@@ -85,28 +84,23 @@ def _neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
 def revealing_pairs(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97, support: int = 3) -> DataFrame:
     """``entity, term, removed`` for words that reveal an entity of ``docs(text, ...)``.
 
-    Counts texts over the whole corpus.  Surroundings are told apart by their longest word besides the one in
-    question, so copies count once.  A word needs ``support`` different surroundings with the
-    entity.  Equal to the entity's information content, mutual information is a share of 1.
+    Counts texts over the whole corpus.  Texts are told apart by a hash, so copies count once.  A word
+    needs ``support`` different texts with the entity.  Equal to the entity's information content, mutual
+    information is a share of 1.
     """
     session = docs.sparkSession
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             out: list[tuple[int, int, int]] = []
-            for value in rows["text"]:
+            for value, place in zip(rows["text"], rows["place"].to_pylist(), strict=True):
                 text = value.as_py() or ""
-                by_entity: dict[int, set[tuple[int, int]]] = {}
-                for entity, term, start, end in _neighbours(text, entity_spans(text)):
-                    by_entity.setdefault(entity, set()).add((end - start, term))
-                for entity, terms in by_entity.items():
-                    longest = heapq.nlargest(2, terms)
-                    out += [(entity, term, longest[-1 if (n, term) == longest[0] else 0][1]) for n, term in terms]
+                out += {(entity, term, place) for entity, term, _, _ in _neighbours(text, entity_spans(text))}
             columns = zip(*out, strict=True) if out else [[]] * 3
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["entity", "term", "place"])
 
     path = new_run_dir(session, "personal-data")
-    docs.select("text").mapInArrow(near, "entity long, term long, place long").distinct().write.parquet(path)
+    docs.select("text", F.xxhash64("text").alias("place")).mapInArrow(near, "entity long, term long, place long").distinct().write.parquet(path)
     seen = session.read.parquet(path)
     pairs = seen.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
     bits = pairs.select(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("bit")).distinct().collect()  # at most 2 ** FILTER_BITS
