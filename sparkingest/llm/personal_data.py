@@ -24,10 +24,8 @@ from sparkingest.workspace import new_run_dir
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Characters on either side of an entity in which words may reveal it.
 REACH = 80
-#: Revealing pairs that go to every task at once; more are applied in several parts.
-PART_PAIRS = 200_000
 #: Bits of the filter that spares most words the count over the corpus; of fixed size for any corpus.
-FILTER_BITS = 20
+FILTER_BITS = 24
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -66,107 +64,135 @@ def entity_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _neighbours(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """``(entity, word, start, end)`` for the whole words near each span that are no part of a span; hashes for both."""
-    found, words = [], []
+def _entity(found: str) -> int:
+    """A hash of an address or number, whatever its case and spaces."""
+    return int.from_bytes(sha256("".join(found.lower().split()).encode()).digest()[:8], "little", signed=True)
+
+
+def _term_hashes(terms: set[str]) -> dict[str, int]:
+    ordered = sorted(terms)
+    hashes = text_words(pa.array(ordered, pa.large_string()), bare=True).hashes.view(np.int64)
+    return dict(zip(ordered, hashes.tolist(), strict=True))
+
+
+def _neighbours(text: str, spans: list[tuple[int, int, int]]) -> set[tuple[int, int]]:
+    """``(entity, word)`` for the whole words near each span that are no part of a span; hashes for both."""
+    found = set()
     for start, _, end in spans:
-        entity = int.from_bytes(sha256("".join(text[start:end].lower().split()).encode()).digest()[:8], "little", signed=True)
+        entity = _entity(text[start:end])
         low, high = max(0, start - REACH), min(len(text), end + REACH)
         for m in _TERM.finditer(text, low, high):
             cut = (m.start() == low > 0) or (m.end() == high < len(text))
             if not cut and len(m[0]) > 2 and not any(a < m.end() and m.start() < b for a, _, b in spans):
-                found.append((entity, m.start(), m.end()))
-                words.append(m[0])
-    hashes = text_words(pa.array(words, pa.large_string()), bare=True).hashes.view(np.int64)
-    return [(e, int(h), a, b) for (e, a, b), h in zip(found, hashes, strict=True)]
+                found.add((entity, m[0]))
+    hashes = _term_hashes({word for _, word in found})
+    return {(entity, hashes[word]) for entity, word in found}
 
 
-def revealing_pairs(docs: DataFrame, generalise: float = 0.9, remove: float = 0.97, support: int = 3) -> DataFrame:
-    """``entity, term, removed`` for words that reveal an entity of ``docs(text, ...)``.
-
-    Counts texts over the whole corpus.  Texts are told apart by a hash, so copies count once.  A word
-    needs ``support`` different texts with the entity.  Equal to the entity's information content, mutual
-    information is a share of 1.
-    """
-    session = docs.sparkSession
+def _mentions(docs: DataFrame) -> DataFrame:
+    """``entity, term, place`` once per distinct text of ``docs(text, ...)``: words near an entity, and a null term for the entity itself."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            out: list[tuple[int, int, int]] = []
+            out: list[tuple[int, int | None, int]] = []
             for value, place in zip(rows["text"], rows["place"].to_pylist(), strict=True):
                 text = value.as_py() or ""
-                out += {(entity, term, place) for entity, term, _, _ in _neighbours(text, entity_spans(text))}
+                spans = entity_spans(text)
+                out += [(entity, None, place) for entity in {_entity(text[a:b]) for a, _, b in spans}]
+                out += {(entity, term, place) for entity, term in _neighbours(text, spans)}
             columns = zip(*out, strict=True) if out else [[]] * 3
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["entity", "term", "place"])
 
-    path = new_run_dir(session, "personal-data")
-    docs.select("text", F.xxhash64("text").alias("place")).mapInArrow(near, "entity long, term long, place long").distinct().write.parquet(path)
-    seen = session.read.parquet(path)
-    pairs = seen.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
-    bits = pairs.select(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("bit")).distinct().collect()  # at most 2 ** FILTER_BITS
-    if not bits:
-        return pairs.select("entity", "term", F.lit(False).alias("removed")).limit(0)
-    wanted = np.array([b.bit for b in bits], dtype=np.int64)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = np.zeros(1 << FILTER_BITS, dtype=bool)
-        passes[wanted] = True
-        total = pa.table({"term": pa.array([], pa.int64()), "texts": pa.array([], pa.int64())})
+    path = new_run_dir(docs.sparkSession, "personal-data")
+    places = docs.select("text", F.xxhash64("text").alias("place"))
+    places.mapInArrow(near, "entity long, term long, place long").distinct().write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def revealing_pairs(docs: DataFrame, seen: DataFrame, generalise: float = 0.9, remove: float = 0.97, support: int = 3) -> DataFrame:
+    """``entity, term, removed`` for words that reveal an entity of ``docs(text, ...)``, whose mentions are ``seen``.
+
+    All counts are of distinct texts of the whole corpus, so copies count once.  A word needs ``support``
+    different texts with the entity.  Equal to the entity's information content, mutual information is a
+    share of 1.
+    """
+    session = docs.sparkSession
+    total = F.lit(float(max(2, docs.select(F.xxhash64("text")).distinct().count())))
+
+    def share(texts: Column) -> Column:
+        return F.log2(F.col("both") * total / (F.col("places") * F.greatest(texts, "both"))) / F.log2(total / F.col("places"))
+
+    words = seen.where("term is not null")
+    pairs = words.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
+    places = seen.where("term is null").groupBy("entity").agg(F.count(F.lit(1)).alias("places")).where(F.col("places") < total)
+    # A word is in at least as many texts as it is near any entity, which already rules out the common ones.
+    least = words.select("term", "place").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("least"))
+    path = new_run_dir(session, "revealing-words")
+    pairs.join(places, "entity").join(least, "term").where(share(F.col("least")) >= generalise).write.parquet(f"{path}/pairs")
+    pairs = session.read.parquet(f"{path}/pairs")
+    slot = F.shiftrightunsigned("term", 64 - FILTER_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    filled = pairs.groupBy(F.shiftrightunsigned(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).collect()  # at most 2 ** (FILTER_BITS - 6)
+    wanted = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    wanted[[r["at"] for r in filled]] = [r["bits"] for r in filled]
+
+    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = np.unpackbits(wanted.view(np.uint8), bitorder="little").view(bool)
         for batch in batches:
-            parts = [total]
+            places = batch["place"].to_numpy()
             for start, stop in text_slices(batch["text"]):
                 words = text_words(batch["text"].slice(start, stop - start), bare=True)
                 there = np.flatnonzero(passes[words.hashes >> np.uint64(64 - FILTER_BITS)])
-                document = np.searchsorted(words.bounds, there, side="right") - 1
-                marks = np.unique(np.stack([document, words.hashes[there].view(np.int64)]), axis=1)
-                terms, counts = np.unique(marks[1], return_counts=True)
-                parts.append(pa.table({"term": pa.array(terms, pa.int64()), "texts": pa.array(counts, pa.int64())}))
-            total = pa.concat_tables(parts).group_by("term").aggregate([("texts", "sum")]).rename_columns(["term", "texts"])
-        yield from total.to_batches()
-
-    terms = docs.select("text").mapInArrow(counted, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
-    entities = seen.select("entity", "place").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("places"))
-    total = F.lit(float(max(2, docs.count())))
-    known = pairs.join(terms, "term").join(entities, "entity")
-    content = F.log2(total / F.col("places"))
-    share = F.log2(F.col("both") * total / (F.col("places") * F.greatest("texts", "both"))) / content
-    revealing = known.where((content > 0) & (share >= generalise)).select("entity", "term", (share >= remove).alias("removed"))
-    revealing.write.parquet(f"{path}-revealing")
-    return session.read.parquet(f"{path}-revealing")
+                document = start + np.searchsorted(words.bounds, there, side="right") - 1
+                marks = np.unique(np.stack([words.hashes[there].view(np.int64), places[document]]), axis=1)
+                yield pa.record_batch([pa.array(marks[0]), pa.array(marks[1])], ["term", "place"])
 
+    held = docs.select("text", F.xxhash64("text").alias("place")).mapInArrow(holding, "term long, place long")
+    texts = held.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+    known = pairs.join(texts, "term").withColumn("share", share(F.col("texts")))
+    return known.where(F.col("share") >= generalise).select("entity", "term", (F.col("share") >= remove).alias("removed"))
 
-SPANS = "array<struct<start:int,rank:int,end:int,removed:boolean>>"
 
+SPANS = "array<struct<start:int,rank:int,end:int,removed:boolean>>"
 
-def personal_spans(text: Column, revealing: DataFrame) -> Column:
-    """Sorted spans of personal data and of revealing words in each text; ``removed`` is false for words to generalise."""
-    pairs = revealing.count()
-    parts = max(1, -(-pairs // PART_PAIRS))
-    found = []
-    for part in range(parts):
-        rows = revealing.where(F.pmod(F.xxhash64("entity", "term"), F.lit(parts)) == part).collect() if pairs else []
-        found.append(_spans_with({(r.entity, r.term): r.removed for r in rows})(text))
-    return found[0] if parts == 1 else F.array_sort(F.array_distinct(F.concat(*found)))
-
-
-def _spans_with(revealing: dict[tuple[int, int], bool]):
-    def spans(text: str | None) -> list[dict]:
-        entities = entity_spans(text or "")
-        found = {(a, k, b): True for a, k, b in entities}
-        if revealing and entities:
-            for entity, term, start, end in _neighbours(text, entities):
-                if (entity, term) in revealing:
-                    key = (start, len(KINDS) - 1, end)
-                    found[key] = found.get(key, False) or revealing[entity, term]
-        return [{"start": a, "rank": k, "end": b, "removed": r} for (a, k, b), r in sorted(found.items())]
 
+def _spans(text: str, revealing: list[dict]) -> list[dict]:
+    """Sorted spans of personal data, and of the ``revealing`` words near it."""
+    entities = entity_spans(text)
+    found = {(a, k, b): True for a, k, b in entities}
+    if revealing:
+        removed: dict[int, bool] = {}
+        for r in revealing:
+            removed[r["term"]] = removed.get(r["term"], False) or r["removed"]
+        hashes = _term_hashes({m[0] for m in _TERM.finditer(text)})
+        taken = np.zeros(len(text) + 1, dtype=bool)
+        for start, _, end in entities:
+            taken[start:end] = True
+        for m in _TERM.finditer(text):
+            if hashes[m[0]] in removed and not taken[m.start() : m.end()].any() and any(a - REACH <= m.start() and m.end() <= b + REACH for a, _, b in entities):
+                found[m.start(), len(KINDS) - 1, m.end()] = removed[hashes[m[0]]]
+    return [{"start": a, "rank": k, "end": b, "removed": r} for (a, k, b), r in sorted(found.items())]
+
+
+def personal_spans(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with the sorted spans of personal data and revealing words in its text as ``found``.
+
+    ``removed`` is false for words to generalise.
+    """
     kind = pa.list_(pa.struct({"start": pa.int32(), "rank": pa.int32(), "end": pa.int32(), "removed": pa.bool_()}))
 
     @F.arrow_udf(SPANS)
-    def all_spans(texts: pa.Array) -> pa.Array:
-        return pa.array((spans(text.as_py()) for text in texts), kind)
+    def all_spans(texts: pa.Array, revealing: pa.Array) -> pa.Array:
+        return pa.array((_spans(t.as_py() or "", r.as_py() or []) for t, r in zip(texts, revealing, strict=True)), kind)
 
-    return all_spans
+    seen = _mentions(docs)
+    terms = revealing_pairs(docs, seen).groupBy("entity").agg(F.collect_list(F.struct("term", "removed")).alias("terms"))
+    path = new_run_dir(docs.sparkSession, "revealing-by-text")
+    by_text = seen.where("term is null").join(terms, "entity").groupBy("place").agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    by_text.write.parquet(path)
+    by_text = docs.sparkSession.read.parquet(path)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("place")).join(by_text, "place", "left")
+    return rows.select("row", all_spans(F.col("row")["text"], F.col("terms")).alias("found"))
 
 
 def _masked(text: str | None, spans: list[dict]) -> str | None:
@@ -193,13 +219,15 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array((_masked(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)), pa.string())
 
-    return docs.withColumn("text", masked("text", personal_spans(F.col("text"), revealing_pairs(docs))))
+    row = F.col("row")
+    kept = [masked(row["text"], F.col("found")).alias(c) if c == "text" else row[c].alias(c) for c in docs.columns]
+    return personal_spans(docs).select(*kept)
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of personal data in every document, with a digest of what its form alone shows."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    found = docs.select("doc_id", personal_spans(F.col("text"), revealing_pairs(docs)).alias("found"))
+    found = personal_spans(docs).select("row.doc_id", "found")
     kinds = F.array(*[F.lit(k) for k in KINDS])
 
     def written(spans: Column) -> Column:
