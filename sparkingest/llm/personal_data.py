@@ -157,7 +157,7 @@ SPANS = "array<struct<start:int,rank:int,end:int,removed:boolean>>"
 
 
 def _spans(text: str, revealing: list[dict]) -> list[dict]:
-    """Sorted spans of personal data, and of the ``revealing`` words near it."""
+    """Sorted spans of personal data, and of the ``revealing`` words wherever they stand in the text."""
     entities = entity_spans(text)
     found = {(a, k, b): True for a, k, b in entities}
     if revealing:
@@ -169,7 +169,7 @@ def _spans(text: str, revealing: list[dict]) -> list[dict]:
         for start, _, end in entities:
             taken[start:end] = True
         for m in _TERM.finditer(text):
-            if hashes[m[0]] in removed and not taken[m.start() : m.end()].any() and any(a - REACH <= m.start() and m.end() <= b + REACH for a, _, b in entities):
+            if hashes[m[0]] in removed and not taken[m.start() : m.end()].any():
                 found[m.start(), len(KINDS) - 1, m.end()] = removed[hashes[m[0]]]
     return [{"start": a, "rank": k, "end": b, "removed": r} for (a, k, b), r in sorted(found.items())]
 
@@ -177,7 +177,8 @@ def _spans(text: str, revealing: list[dict]) -> list[dict]:
 def personal_spans(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``row``, with the sorted spans of personal data and revealing words in its text as ``found``.
 
-    ``removed`` is false for words to generalise.
+    ``removed`` is false for words to generalise.  A word that reveals an entity counts in the whole of each
+    text that holds the entity.
     """
     kind = pa.list_(pa.struct({"start": pa.int32(), "rank": pa.int32(), "end": pa.int32(), "removed": pa.bool_()}))
 
