@@ -23,7 +23,7 @@ STRONG = (
 WEAK = (
     ("user", r"""(?i:\b(user(?:name)?|login|account|client_?id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""", 2, 3),
     ("endpoint", r"""\b[a-z][a-z0-9+]{1,12}://[^\x00-\x20"'<>]+""", 0, 8),
-    ("random", r"(?<![A-Za-z0-9+/_=-])(?=[a-z+/_-]*+[A-Z0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,80}+(?![A-Za-z0-9+/_-])", 0, 20),
+    ("random", r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*+[A-Z0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+", 0, 20),
 )
 ORDER = [kind for kind, *_ in STRONG + WEAK]
 #: The part that a kind plays in a credential; only different roles complete each other.
