@@ -3,7 +3,7 @@
 Assigned secrets, access keys and long hexadecimal strings are reported wherever they occur.  A
 user name, an address or a random-looking string alone says little; it is reported only
 if a part of another kind lies within reach in the same text.  This is an interval join: each
-weak part spans its surroundings, cut into cells, and meets other parts in those.  Only
+weak part spans its surroundings, cut into cells, and meets other parts in all cells that they touch.  Only
 SQL functions touch the texts.
 """
 
@@ -69,7 +69,7 @@ def _linked(found: DataFrame, reach: int) -> DataFrame:
     weak = weak.withColumn("cell", F.explode(F.sequence(F.floor((F.greatest(F.col("start") - reach, F.lit(0))) / reach), F.floor((F.col("end") + reach) / reach))))
     others = several.select("row", F.inline("every")).withColumn("role", role).select(
         F.col("row").alias("other_row"), F.col("start").alias("other_start"), F.col("end").alias("other_end"), F.col("role").alias("other_role"),
-        F.floor(F.col("start") / reach).alias("other_cell"),
+        F.explode(F.sequence(F.floor(F.col("start") / reach), F.floor(F.col("end") / reach))).alias("other_cell"),
     )
     near = (
         (F.col("row") == F.col("other_row"))
