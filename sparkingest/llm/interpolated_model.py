@@ -1,8 +1,9 @@
-"""A word-pair language model with deleted interpolation, fitted to and applied on a whole corpus.
+"""A three-word language model with deleted interpolation, fitted to and applied on a whole corpus.
 
 The probability of a word after another mixes three estimates: how often the pair
 occurs after the first word, how often the word occurs at all, and a uniform share for
-unseen words.  The mixture weights depend on how frequent the first word is.  They are
+unseen words.  This in turn is mixed with how often the word follows the two before it.
+The mixture weights depend on how frequent the first word, or the two words before, are.  They are
 learned by expectation-maximisation on held-out documents, whose own counts are
 deleted from the estimates.
 """
@@ -22,6 +23,8 @@ from sparkingest.workspace import new_run_dir
 
 #: Stand-ins for the start and the end of a text.
 START, END = np.uint64(1), np.uint64(2)
+#: Stands for the triple that the first word of a text doesn't have.
+NO_TRIPLE = np.uint64(3)
 #: One bucket per power of two of the context's count; cells per power of two of an estimate.
 BUCKETS, FINENESS, SPAN = 24, 4, 128
 
@@ -38,33 +41,51 @@ def _cells(pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> np.ndarra
     return (_bucket(context) * SPAN + share.astype(np.int64)) * SPAN + count.astype(np.int64)
 
 
-def fit_weights(cells: np.ndarray, events: np.ndarray, n_tokens: int, n_words: int, rounds: int = 60) -> np.ndarray:
-    """Mixture weights (pair, word, uniform) per context bucket, by expectation-maximisation.
-
-    Buckets without held-out events keep the even start; contexts never seen give the pair no weight.
-    """
-    bucket, share, count = cells // SPAN**2, cells // SPAN % SPAN, cells % SPAN
-    estimates = np.stack(
-        [
-            np.where(share > 0, 2.0 ** (-(share - 1) / FINENESS), 0),
-            np.where(count > 0, 2.0 ** ((count - 1) / FINENESS) / max(1, n_tokens), 0),
-            np.full(len(cells), 1 / (n_words + 1)),
-        ],
-        axis=1,
-    )
-    weights = np.full((BUCKETS, 3), 1 / 3)
+def _mixture(bucket: np.ndarray, estimates: np.ndarray, events: np.ndarray, rounds: int) -> np.ndarray:
+    """Weights of the columns of ``estimates`` per context bucket; contexts never seen give the first one no weight."""
+    n = estimates.shape[1]
+    weights = np.full((BUCKETS, n), 1 / n)
     for _ in range(rounds):
         parts = weights[bucket] * estimates
         parts *= (events / parts.sum(axis=1))[:, None]
-        summed = np.stack([np.bincount(bucket, parts[:, k], BUCKETS) for k in range(3)], axis=1) + 1e-3
+        summed = np.stack([np.bincount(bucket, parts[:, k], BUCKETS) for k in range(n)], axis=1) + 1e-3
         weights = summed / summed.sum(axis=1, keepdims=True)
     weights[0, 1:] /= weights[0, 1:].sum()
     weights[0, 0] = 0
     return weights
 
 
+def fit_weights(cells: np.ndarray, events: np.ndarray, n_tokens: int, n_words: int, rounds: int = 60) -> np.ndarray:
+    """Mixture weights (pair, word, uniform) per context bucket, by expectation-maximisation.
+
+    Buckets without held-out events keep the even start.
+    """
+    bucket, share, count = cells // SPAN**2, cells // SPAN % SPAN, cells % SPAN
+    estimates = [
+        np.where(share > 0, 2.0 ** (-(share - 1) / FINENESS), 0),
+        np.where(count > 0, 2.0 ** ((count - 1) / FINENESS) / max(1, n_tokens), 0),
+        np.full(len(cells), 1 / (n_words + 1)),
+    ]
+    return _mixture(bucket, np.stack(estimates, axis=1), events, rounds)
+
+
+def _triple_cells(triple: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Numbers of (context bucket, triple estimate, estimate from the shorter context) cells; 0 in the second means unseen."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        share = np.where(triple > 0, 1 + np.minimum(np.round(-FINENESS * np.log2(triple / context)), SPAN - 2), 0)
+    rest = np.minimum(np.round(-FINENESS * np.log2(shorter)), SPAN - 1)
+    return (_bucket(context) * SPAN + share.astype(np.int64)) * SPAN + rest.astype(np.int64)
+
+
+def fit_triple_weights(cells: np.ndarray, events: np.ndarray, rounds: int = 60) -> np.ndarray:
+    """Mixture weights (triple, shorter context) per bucket of the two words before, like ``fit_weights``."""
+    bucket, share, rest = cells // SPAN**2, cells // SPAN % SPAN, cells % SPAN
+    estimates = [np.where(share > 0, 2.0 ** (-(share - 1) / FINENESS), 0), 2.0 ** (-rest / FINENESS)]
+    return _mixture(bucket, np.stack(estimates, axis=1), events, rounds)
+
+
 def _gather_counts(docs: DataFrame) -> DataFrame:
-    """Corpus counts of each document's words and pairs; per chunk, a summary row for fitting.
+    """Corpus counts of each document's words, pairs and triples; per chunk, a summary row for fitting.
 
     ``docs`` has ``doc_id, text, train, tune``: whether a text counts, and whether it is held out for the weights.
     """
@@ -78,17 +99,23 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
         document = np.repeat(np.arange(rows.num_rows), np.diff(ends, prepend=0))
         before *= np.uint64(0xD6E8FEB86659FD93)
         before += mix(tokens)
-        grams = np.concatenate([np.array([START]), tokens, mix(before)])
-        del words, before, tokens
+        pairs = mix(before)
+        triples = np.concatenate([[START], pairs[:-1]]).astype(np.uint64)
+        triples *= np.uint64(0xD6E8FEB86659FD93)
+        triples += mix(tokens)
+        triples = mix(triples)
+        triples[np.concatenate([[0], ends[:-1]])] = NO_TRIPLE
+        grams = np.concatenate([np.array([START]), tokens, pairs, triples])
+        del words, before, tokens, pairs, triples
         keys, where = distinct(grams)
-        word, pair = np.split(where[1:], 2)
+        word, pair, triple = np.split(where[1:], 3)
         counted = rows["train"].to_numpy()[document]
-        counts = np.bincount(word[counted], minlength=len(keys)) + np.bincount(pair[counted], minlength=len(keys))
+        counts = sum(np.bincount(items[counted], minlength=len(keys)) for items in (word, pair, triple))
         counts[where[0]] = rows["train"].to_numpy().sum()
-        return (ends, document, word, pair, where[0]), keys, [counts]
+        return (ends, document, word, pair, triple, where[0]), keys, [counts]
 
     def answer(rows: pa.Table, asked, keys, values, first) -> pa.Table:
-        ends, document, word, pair, start = asked
+        ends, document, word, pair, triple, start = asked
         packed, total = values[0], values[0].astype(np.int64)
         begins = np.concatenate([[0], ends[:-1]])
         context = np.concatenate([[start], word[:-1]])
@@ -104,6 +131,7 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
             "n_starts": np.full(n + 1, total[start]),
             "word_counts": [planes(packed[word[a:b]]) for a, b in zip(begins, ends, strict=True)] + [None],
             "pair_counts": [planes(packed[pair[a:b]]) for a, b in zip(begins, ends, strict=True)] + [None],
+            "triple_counts": [planes(packed[triple[a:b]]) for a, b in zip(begins, ends, strict=True)] + [None],
         }
         tuned = rows["tune"].to_numpy()[document]
         at = np.flatnonzero(tuned)
@@ -114,18 +142,21 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
             _, back, own = np.unique(marks, return_inverse=True, return_counts=True)
             return np.maximum(total[items[at]] - own[back], 0)
 
-        cells, events = np.unique(_cells(deleted(pair), deleted(word), deleted(context)), return_counts=True)
+        others = [deleted(items) for items in (word, pair, triple)]
+        cells, events = np.unique(_cells(others[1], others[0], deleted(context)), return_counts=True)
+        edges = zip(np.searchsorted(at, begins), np.searchsorted(at, ends), strict=True)
+        out["tuning_counts"] = [planes(np.concatenate([x[a:b] for x in others]).astype(np.uint32)) if b > a else None for a, b in edges] + [None]
         tokens = np.zeros(len(keys), dtype=bool)
         tokens[word] = True
         out["n_distinct"] = [0] * n + [int((tokens & first).sum())]
         out["cells"] = [None] * n + [cells.tolist()]
         out["events"] = [None] * n + [events.tolist()]
-        kinds = {"summary": pa.bool_(), "doc_id": pa.int64(), "held_out": pa.bool_(), "log_counts": pa.float64(), "word_counts": pa.binary(), "pair_counts": pa.binary(), "cells": pa.list_(pa.int64()), "events": pa.list_(pa.int64())}
+        kinds = {"summary": pa.bool_(), "doc_id": pa.int64(), "held_out": pa.bool_(), "log_counts": pa.float64(), "word_counts": pa.binary(), "pair_counts": pa.binary(), "triple_counts": pa.binary(), "tuning_counts": pa.binary(), "cells": pa.list_(pa.int64()), "events": pa.list_(pa.int64())}
         return pa.table({k: pa.array(v, kinds.get(k, pa.int64())) for k, v in out.items()})
 
     schema = (
         "summary boolean, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, n_starts long, "
-        "word_counts binary, pair_counts binary, n_distinct long, cells array<long>, events array<long>"
+        "word_counts binary, pair_counts binary, triple_counts binary, tuning_counts binary, n_distinct long, cells array<long>, events array<long>"
     )
     return with_corpus_values(docs, ask, [np.add], answer, schema)
 
@@ -153,20 +184,39 @@ def score_texts(docs: DataFrame, held_out: F.Column, tuning: F.Column) -> DataFr
     grid = grid.groupBy("c.cells").agg(F.sum("c.events").alias("events")).toPandas()
     weights = fit_weights(grid["cells"].to_numpy(np.int64), grid["events"].to_numpy(np.float64), n_tokens, n_words)
 
+    def after_one(word: np.ndarray, pair: np.ndarray, starts: int) -> np.ndarray:
+        """Probability of each word of a text after the one before it."""
+        context = np.concatenate([[starts], word[:-1]])
+        share = weights[_bucket(context)]
+        return share[:, 0] * pair / np.maximum(context, 1) + share[:, 1] * word / max(1, n_tokens) + share[:, 2] / (n_words + 1)
+
+    def triple_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = [np.empty(0, np.int64)]
+            for starts, counts in zip(rows["n_starts"].to_pylist(), rows["tuning_counts"].to_pylist(), strict=True):
+                word, pair, triple = np.split(from_planes(counts, np.uint32).astype(np.float64), 3)
+                found.append(_triple_cells(triple, np.concatenate([[0], pair[:-1]]), after_one(word, pair, starts - 1))[1:])
+            cells, events = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch([pa.array(cells, pa.int64()), pa.array(events, pa.int64())], ["cells", "events"])
+
+    tuning = gathered.where("tuning_counts is not null").select("n_starts", "tuning_counts")
+    grid = tuning.mapInArrow(triple_cells, "cells long, events long").groupBy("cells").agg(F.sum("events").alias("events")).toPandas()
+    triple_weights = fit_triple_weights(grid["cells"].to_numpy(np.int64), grid["events"].to_numpy(np.float64))
+
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             found = []
-            for starts, words, pairs in zip(*(rows[c].to_pylist() for c in ("n_starts", "word_counts", "pair_counts")), strict=True):
-                word, pair = (from_planes(x, np.uint32).astype(np.float64) for x in (words, pairs))
-                context = np.concatenate([[starts], word[:-1]])
-                share = weights[_bucket(context)]
-                mixed = share[:, 0] * pair / np.maximum(context, 1) + share[:, 1] * word / max(1, n_tokens) + share[:, 2] / (n_words + 1)
+            for starts, *counts in zip(*(rows[c].to_pylist() for c in ("n_starts", "word_counts", "pair_counts", "triple_counts")), strict=True):
+                word, pair, triple = (from_planes(x, np.uint32).astype(np.float64) for x in counts)
+                context = np.concatenate([[0], pair[:-1]])
+                share = triple_weights[_bucket(context)]
+                mixed = share[:, 0] * triple / np.maximum(context, 1) + share[:, 1] * after_one(word, pair, starts)
                 found.append(float(np.log10(mixed).sum()))
             kept = rows.select(["doc_id", "held_out", "n_tokens", "n_known", "log_counts"])
             yield kept.append_column("score", pa.array(found, pa.float64()))
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
-    scored = gathered.where("not summary").select("doc_id", "held_out", "n_tokens", "n_known", "log_counts", "n_starts", "word_counts", "pair_counts")
+    scored = gathered.where("not summary").select("doc_id", "held_out", "n_tokens", "n_known", "log_counts", "n_starts", "word_counts", "pair_counts", "triple_counts")
     return scored.mapInArrow(scores, schema).select(
         "doc_id",
         "held_out",

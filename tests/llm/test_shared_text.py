@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import sys
 from collections import Counter, defaultdict
@@ -105,6 +106,15 @@ def test_language_model(docs):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_language_model_knows_the_two_words_before(spark):
+    """After "m" alone, both endings are as likely; the word before it tells which one comes."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(["a m x", "b m y"]) for _ in range(50))) for i in range(80)]
+    rows += [(100, "a m x b m y " * 20), (101, "a m y b m x " * 20)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100, F.col("doc_id") % 4 == 2).collect()}
+    assert got[100] > got[101] + 20
+
+
 @pytest.mark.parametrize("job", [near_duplicate_groups, without_repeated_passages, lambda d: score_texts(d, F.lit(False), F.lit(True))])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
