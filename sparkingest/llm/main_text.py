@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose text is never part of an article.
-SKIPPED = frozenset("head nav footer aside form button select menu dialog template noscript iframe object svg canvas audio video".split())
+#: Elements whose content isn't shown as text of the page.
+HIDDEN = frozenset("head button select template noscript iframe object svg canvas audio video".split())
+#: Elements that surround an article, unless they turn out to hold it.
+SKIPPED = HIDDEN | frozenset("nav footer aside form menu dialog".split())
 #: Elements that read as plain characters up to their own end tag.
 RAW = frozenset("script style textarea title xmp".split())
 #: Elements that part blocks of text. All others stand within a line.
@@ -35,6 +38,11 @@ SURROUNDINGS = frozenset(
     "comments reply replies respond disqus share sharing social related recommended newsletter subscribe signup login search pagination pager "
     "toolbar copyright skip complementary contentinfo".split()
 )
+#: Surroundings that may have more text than the article itself; the others are also names of layouts around it.
+WORDY = frozenset(
+    "nav footer aside header menu dialog comment comments reply replies respond disqus cookie cookies consent gdpr notice notices related "
+    "recommended copyright ad ads advert adverts advertisement advertising sponsor sponsored promo promotion newsletter subscribe".split()
+)
 
 _PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -42,29 +50,60 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
 
+@dataclass
+class _Surrounding:
+    """An element that is skipped unless it holds the article; ``outer`` are the numbers of such elements around it."""
+
+    outer: tuple[int, ...]
+    wordy: bool
+    hidden: bool
+    articles: bool = False
+    length: int = 0
+
+
+def _left_out(skips: list[_Surrounding], articles: set[tuple[int, ...]], length: int) -> set[int]:
+    """Numbers of the elements to skip: all but those that hold the page's articles or most of its punctuated text.
+
+    ``articles`` has the skipped elements around each article.  One that stands outside an element is what
+    the element surrounds, so articles inside, such as comments and teasers, don't count then.
+    """
+    out = set()
+    for i, skip in enumerate(skips):
+        outside = any(skip.outer[:n] in articles for n in range(len(skip.outer) + 1))
+        most = skip.length > (0.9 if skip.wordy else 0.5) * length
+        if skip.hidden or not (most or (skip.articles and not outside)):
+            out.add(i)
+    return out
+
+
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """``(tag path, text, characters in links)`` of each block outside skipped elements, in page order.
 
     References are decoded and white space becomes single spaces.  Unclosed elements end
     with their parent, and a page that breaks off within a tag ends there.
     """
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
-    open_tags: list[tuple[str, str, bool]] = []  # name, step of the path, skipped
+    blocks: list[tuple[tuple[str, ...], str, int, tuple[int, ...]]] = []
+    open_tags: list[tuple[str, str, tuple[int, ...]]] = []  # name, step of the path, numbers of the surroundings it is in
+    skips: list[_Surrounding] = []
+    articles: set[tuple[int, ...]] = set()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
+    def hidden() -> bool:
+        return bool(open_tags and open_tags[-1][2]) and skips[open_tags[-1][2][-1]].hidden
+
     def close_block() -> None:
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append((tuple(t[1] for t in open_tags), text, linked))
+                blocks.append((tuple(t[1] for t in open_tags), text, linked, open_tags[-1][2] if open_tags else ()))
             parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not (open_tags and open_tags[-1][2]):
+        if text and not hidden():
             parts.append(text)
             linked += len(text.strip()) if in_link else 0
 
@@ -94,15 +133,28 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             if name == "hr" or piece[3].endswith("/"):
                 continue
             names = " ".join("".join(m) for m in _NAMES.findall(piece[3])) if piece[3] else ""
-            within = bool(open_tags) and open_tags[-1][2]
+            words = {w.lower() for w in _WORD.findall(names)}
+            within, unseen = open_tags[-1][2] if open_tags else (), hidden()
             in_article = any(t[0] in ("article", "main") for t in open_tags)
-            skipped = within or name in SKIPPED or (name == "header" and not in_article)
-            if names and name not in ("html", "body", "article", "main"):
-                skipped = skipped or not SURROUNDINGS.isdisjoint(w.lower() for w in _WORD.findall(names))
-            open_tags.append((name, f"{name}.{re.sub(r'[0-9]+', '', names)}" if names else name, skipped))
+            if name in ("article", "main"):
+                if not unseen and (name == "main" or WORDY.isdisjoint(words)):
+                    articles.add(within)
+                    for i in within:
+                        skips[i].articles = True
+            elif name in SKIPPED or (name == "header" and not in_article) or (name not in ("html", "body") and not SURROUNDINGS.isdisjoint(words)):
+                skips.append(_Surrounding(within, name in WORDY or not WORDY.isdisjoint(words), unseen or name in HIDDEN))
+                within = (*within, len(skips) - 1)
+            open_tags.append((name, f"{name}.{re.sub(r'[0-9]+', '', names)}" if names else name, within))
     add(html[at:])
     close_block()
-    return blocks
+    length = 0
+    for _, text, _, within in blocks if skips else ():
+        if _MARKS.search(text):
+            length += len(text)
+            for i in within:
+                skips[i].length += len(text)
+    out = _left_out(skips, articles, length)
+    return [(path, text, linked) for path, text, linked, within in blocks if out.isdisjoint(within)]
 
 
 def main_text(html: str | None, share: float = 0.2) -> str:

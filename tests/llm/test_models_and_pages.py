@@ -109,3 +109,13 @@ def test_main_text(spark):
     assert [main_text(x) for x in (None, "", "<nav>a</nav>", "<p>short", "x < y", "<p>cut <b")] == ["", "", "", "short", "x < y", "cut"]
     pages = spark.createDataFrame([(1, PAGE, "old"), (1, PAGE, None), (None, None, None)], "page_id long, html string, text string")
     assert sorted(r.text for r in with_main_text(pages).collect()) == ["", want, want]
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class='site has-sidebar'", "div class=no-sidebar", "div class='elementor-widget-theme-post-content'", "div class=comments-open"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_article_in_an_element_named_like_its_surroundings(wrapper, inner):
+    """Made-up pages whose outer elements have the names of sidebars and widgets."""
+    article = "<p>First one, of some length, with marks. It goes on, for a while.</p><p>Second one, also long enough to count. Yes.</p>"
+    around = "<div class=sidebar><p>Older things, in short.</p></div><ol class=comments><li><article class=comment><p>I disagree.</p></article></ol>"
+    page = f"<body><nav><a href=/>Home</a></nav><{wrapper}><{inner}>{article}</{inner}>{around}</{wrapper.split()[0]}></body>"
+    assert main_text(page) == "First one, of some length, with marks. It goes on, for a while.\n\nSecond one, also long enough to count. Yes."
