@@ -18,6 +18,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_month(ts: Column) -> Column:
+    """The first day of a timestamp's UTC calendar month."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def floor_to(ts: Column, micros: int) -> Column:
     """The timestamp rounded down to a whole multiple of ``micros`` since the epoch."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros)) * F.lit(micros))

@@ -21,14 +21,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from sparkingest.operators.joins import join_groups
 
 ACCURACY = 10_000
 
 
+def spare_digit(df: DataFrame, column: str) -> Column:
+    """The column; a decimal of full precision gets one digit less in front, so that sums and differences keep all decimals."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, DecimalType) and kind.precision == 38:
+        return F.col(column).cast(DecimalType(37, kind.scale))
+    return F.col(column)
+
+
 def group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """One row per group of ``keys`` with the exact median of ``value`` (NULLs ignored) as ``out``.
 
@@ -60,9 +69,8 @@ def group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
         F.max(F.when((F.col("__from") <= k1) & (k1 <= F.col("__upto")), F.col("__v"))).alias("__m1"),
         F.max(F.when((F.col("__from") <= k2) & (k2 <= F.col("__upto")), F.col("__v"))).alias("__m2"),
     )
-    found = hits.where(F.col("__m1").isNotNull() & F.col("__m2").isNotNull()).select(
-        *keys, ((F.col("__m1") + F.col("__m2")) / 2).alias(out)
-    )
+    lower, upper = (spare_digit(hits, m) for m in ("__m1", "__m2"))
+    found = hits.where(F.col("__m1").isNotNull() & F.col("__m2").isNotNull()).select(*keys, ((lower + upper) / 2).alias(out))
     missed = join_groups(bounds.select(*keys), found.select(*keys), keys, "left_anti")
     fallback = join_groups(rows, missed, keys).groupBy(*keys).agg(F.median("__v").alias(out))
     return found.unionByName(fallback.select(*keys, F.col(out).cast(found.schema[out].dataType)))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkingest.functions.json_elements import elements_apart
 from sparkingest.functions.json_values import (
     as_array,
     evaluate_once,
@@ -32,34 +33,28 @@ BAD_BODY = "bad_body"
 NOT_OBJECT = "not_object"
 
 
-def parse_envelopes(responses: DataFrame, status_col: str = "status", body_col: str = "body") -> DataFrame:
-    """Add ``data`` (the body's data array as ``array<variant>``) and ``usable``.
-
-    Only status-200 rows are kept, and the status column is renamed
-    ``http_status`` so it cannot clash with a record field named ``status``.
-    ``data`` is NULL when the body is not a standard JSON object with an array
-    under ``data``; ``usable`` says whether it is not NULL.  The parser refuses a whole body for one
-    object with a repeated key, or for its size; such a body is taken apart first and its
-    records are parsed one by one, so only the faulty ones are lost.
+def with_data(responses: DataFrame, body_col: str = "body") -> DataFrame:
+    """Add ``data``, the body's data array as ``array<variant>``; NULL when the body isn't a JSON object with such an array.
+
+    The parser refuses a whole body for one object with a repeated key, or for its size.  Such a body is
+    taken apart first, and its elements are parsed one by one without the keys that they repeat.
     """
-    ok = responses.where(F.col(status_col) == 200).withColumnRenamed(status_col, "http_status")
-    parsed = evaluate_once(ok, parse_json(F.col(body_col)), "__doc")
+    parsed = evaluate_once(responses, parse_json(F.col(body_col)), "__doc")
     doc = F.col("__doc")
-    data = F.when(doc.isNull(), _records_apart(F.col(body_col))).when(
+    apart = parsed.withColumn("__apart", elements_apart()(F.when(doc.isNull(), F.col(body_col))))
+    data = F.when(doc.isNull(), F.transform("__apart", lambda text: F.try_parse_json(text))).when(
         json_kind(doc) == "object", as_array(get_field(doc, "data"))
     )
-    return evaluate_once(parsed, data, "data").withColumn("usable", F.col("data").isNotNull()).drop(body_col, "__doc")
+    return evaluate_once(apart, data, "data").drop("__doc", "__apart")
 
 
-def _records_apart(body: Column) -> Column:
-    """The elements of ``data`` parsed one by one, NULL where one isn't JSON; NULL for a body that isn't JSON."""
-    whole = F.from_json(
-        F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')),
-        "body struct<data:array<string>>, end int, broken string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"},
-    )
-    good = whole["broken"].isNull() & (whole["end"] == 1)
-    return F.when(good, F.transform(whole["body"]["data"], lambda text: F.try_parse_json(text)))
+def parse_envelopes(responses: DataFrame, status_col: str = "status", body_col: str = "body") -> DataFrame:
+    """Add ``data`` (see ``with_data``) and ``usable``, which says whether it isn't NULL, to the status-200 rows.
+
+    The status column is renamed ``http_status`` so it cannot clash with a record field named ``status``.
+    """
+    ok = responses.where(F.col(status_col) == 200).withColumnRenamed(status_col, "http_status")
+    return with_data(ok, body_col).withColumn("usable", F.col("data").isNotNull()).drop(body_col)
 
 
 def explode_elements(parsed: DataFrame) -> DataFrame:

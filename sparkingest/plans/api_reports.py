@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkingest.functions.json_values import (
-    as_array,
     as_object_map,
     get_field,
-    parse_json,
     integral_check,
     json_kind,
 )
@@ -32,6 +30,7 @@ from sparkingest.operators.records import (
     explode_elements,
     first_violation,
     parse_envelopes,
+    with_data,
 )
 from sparkingest.plans.api_loads import current_users, versioned_records
 from sparkingest.plans.inputs import read_spread, read_table, table_schema
@@ -143,9 +142,8 @@ def api_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     schema = table_schema(spark, tables_dir, "USERS")
     responses = _responses(spark, tables_dir)
-    doc = parse_json(F.col("body"))
-    data = F.when((F.col("status") == 200) & (json_kind(doc) == "object"), as_array(get_field(doc, "data")))
-    per_response = responses.select("source_name", "fetched_at", "status", data.alias("data")).select(
+    body = F.when(F.col("status") == 200, F.col("body")).alias("body")
+    per_response = with_data(responses.select("source_name", "fetched_at", "status", body)).select(
         "source_name",
         "fetched_at",
         "status",

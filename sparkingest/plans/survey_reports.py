@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkingest.functions.numbers import is_suppressed, to_decimal
 from sparkingest.operators.csv_lines import bind_standard
 from sparkingest.operators.joins import join_groups
-from sparkingest.operators.quantiles import group_median
+from sparkingest.operators.quantiles import group_median, spare_digit
 from sparkingest.plans.csv_loads import prepared_lines
 from sparkingest.plans.inputs import read_spread, table_schema
 
@@ -157,9 +157,10 @@ def survey_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Parsed once and checkpointed: the rows feed two medians and the final scores.
     rows = survey_rows(spark, tables_dir).where(F.col("num").isNotNull()).checkpoint()
     med = group_median(rows, keys, "num", "m")
-    dev = join_groups(rows, med, keys).withColumn("dev", F.abs(F.col("num") - F.col("m")))
+    near = join_groups(rows, med, keys)
+    dev = near.withColumn("off", spare_digit(near, "num") - spare_digit(near, "m")).withColumn("dev", F.abs("off"))
     mad = group_median(dev, keys, "dev", "mad")
-    score = F.lit(0.6745) * (F.col("num") - F.col("m")).cast("double") / F.col("mad").cast("double")
+    score = F.lit(0.6745) * F.col("off").cast("double") / F.col("mad").cast("double")
     return (
         join_groups(dev, mad.where(F.col("mad") > 0), keys)
         .withColumn("score", score)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkingest.functions.time_buckets import utc_date, utc_month
 from sparkingest.operators.csv_lines import bind_standard, matching_files
 from sparkingest.operators.joins import join_groups
 from sparkingest.operators.messages import unwrap
@@ -41,14 +42,14 @@ def api_missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_user_churn_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose status turned inactive, per month of the fetch that shows it."""
     turned = user_status_history(spark, tables_dir).where("new_status = 'inactive'")
-    month = F.trunc("changed_at", "month").alias("month")
+    month = utc_month(F.col("changed_at")).alias("month")
     return turned.select(month, "id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("n_users"))
 
 
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users by the month of their first event, and how many of them are active in each later month."""
     events = user_event_rows(read_spread(spark, tables_dir, "messages"), table_schema(spark, tables_dir, "USER_EVENTS"))
-    active = events.where("reason is null").select("id", F.trunc("publish_time", "month").alias("active_month")).distinct()
+    active = events.where("reason is null").select("id", utc_month(F.col("publish_time")).alias("active_month")).distinct()
     # A user has as many rows here as months.
     first = F.min("active_month").over(Window.partitionBy("id")).alias("cohort_month")
     counts = active.select("id", "active_month", first).groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("n_users"))
@@ -63,7 +64,7 @@ def message_payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFr
     schema = table_schema(spark, tables_dir, "USER_EVENTS")
     deliveries = read_spread(spark, tables_dir, "messages").unionByName(read_spread(spark, tables_dir, "partner_messages"))
     first = delivery_summary(deliveries)
-    unwrapped = unwrap(first).select(F.to_date("publish_time").alias("publish_date"), "payload", "payload_kind", "error")
+    unwrapped = unwrap(first).select(utc_date(F.col("publish_time")).alias("publish_date"), "payload", "payload_kind", "error")
     reason = F.when(F.col("error").isNotNull(), F.col("error")).when(F.coalesce("payload_kind", F.lit("")) != "object", F.lit("not_object"))
     checked = check_elements(unwrapped.withColumn("whole", reason), "payload", schema)
     whole = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.col("whole").alias("reason")))

@@ -47,7 +47,7 @@ def test_only_faulty_records_are_rejected(spark):
     rows = spark.createDataFrame([(i, 200, b) for i, b in bodies.items()], "response_id int, status int, body string")
     got = sorted((r.response_id, -1 if r.pos is None else r.pos, r.violation, r.id) for r in checked_records(rows, USERS).collect())
     assert got == [
-        (1, 0, None, 1), (1, 1, "not_object", None), (1, 2, None, 4),
+        (1, 0, None, 1), (1, 1, "id:missing_field", None), (1, 2, None, 4),
         (2, 0, "id:wrong_kind", None), (2, 1, None, 5), (2, 2, None, 9007199254740993),
         (3, -1, "bad_body", None), (4, -1, "bad_body", None), (5, -1, "bad_body", None),
     ]
