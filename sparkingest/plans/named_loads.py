@@ -10,7 +10,7 @@ from sparkingest.operators.named_tables import NamedTable
 from sparkingest.plans.api_loads import LoadRejected, LoadResult, load_api_records
 from sparkingest.plans.csv_loads import load_csv_lines
 from sparkingest.plans.inputs import load_entry, table_schema
-from sparkingest.sources.files import numbered_lines
+from sparkingest.sources.files import numbered_lines, read_lines
 from sparkingest.sources.rest import Transport, fetch_responses
 from sparkingest.workspace import new_run_dir
 
@@ -46,5 +46,5 @@ def load_survey_files(spark: SparkSession, tables_dir: str, landing: str, entry_
     pattern = entry.get("sourcefilepath")
     if not pattern:
         raise LoadRejected(f"load entry {entry_name!r} names no files")
-    files = spark.read.text(f"{landing.rstrip('/')}/{pattern}", wholetext=True).select("value", "_metadata")
-    return load_csv_lines(spark, matching_files(numbered_lines(files, landing), pattern), schema, table)
+    lines = numbered_lines(read_lines(spark, f"{landing.rstrip('/')}/{pattern}"), landing)
+    return load_csv_lines(spark, matching_files(lines, pattern), schema, table)

@@ -3,8 +3,8 @@
 The file stream source lists the landing folder on every trigger and hands
 each new file to exactly one micro-batch; its checkpoint remembers which
 files were processed, so a restarted stream resumes with the files that
-landed since.  Each file arrives whole (``wholetext``) so lines keep their
-numbers, which the load needs for the first line's byte-order mark and for
+landed since.  A micro-batch holds whole files, in blocks, so lines get their
+numbers there, which the load needs for the first line's byte-order mark and for
 quarantine reports.  Batches are written with ``foreachBatch`` into
 ``batch_id=N`` folders, so a replayed batch overwrites its own output.
 """
@@ -24,10 +24,10 @@ from sparkingest.streaming.message_streams import run_to_end
 
 
 def landing_stream(spark: SparkSession, root: str, pattern: str, max_files: int = 16) -> DataFrame:
-    """Whole new files under ``root`` whose relative path matches ``pattern``, as a stream."""
+    """The lines of new files under ``root`` whose relative path matches ``pattern``, as a stream."""
     return (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", max_files)
         .load(f"{root.rstrip('/')}/{pattern}")
         .select("value", "_metadata")
