@@ -55,7 +55,7 @@ class LoadResult:
     rows_rejected: int
 
 
-def _quarantine_rows(responses: DataFrame, checked: DataFrame) -> DataFrame:
+def quarantine_rows(responses: DataFrame, checked: DataFrame) -> DataFrame:
     failed = responses.where(F.col("status") != 200).select(
         "response_id",
         "url",
@@ -123,7 +123,7 @@ def _write_checked(spark, responses, checked, schema, table, mode) -> LoadResult
             )
     accepted = checked.where(F.col("violation").isNull()).select(*schema.names)
     loaded = table.load(accepted, replace=mode == "replace")
-    rejected = quarantine_table(spark, table).load(_quarantine_rows(responses, checked))
+    rejected = quarantine_table(spark, table).load(quarantine_rows(responses, checked))
     return LoadResult(table, loaded, rejected)
 
 

@@ -16,11 +16,14 @@ again on every action, so loads land the responses once and read them back.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+
+from sparkingest.functions.json_elements import data_elements
 
 RESPONSE_SCHEMA = "url string, status int, content_type string, body string, n_bytes bigint"
 
@@ -150,6 +153,13 @@ def fetch_responses(
     return addresses.select(*keep, url_col).repartition(tasks).mapInPandas(fetch, out_schema)
 
 
+def page_address(url: str, page: int, param: str = "page") -> str:
+    """The address of a page: ``{page}`` in ``url`` is replaced by its number, or else ``param`` is appended."""
+    if "{page}" in url:
+        return url.replace("{page}", str(page))
+    return f"{url}{'&' if '?' in url else '?'}{param}={page}"
+
+
 class PageRange(InputPartition):
     def __init__(self, first: int, last: int):
         self.first = first
@@ -173,10 +183,7 @@ class RestPagesReader(DataSourceReader):
         ]
 
     def page_url(self, page: int) -> str:
-        if "{page}" in self.url:
-            return self.url.replace("{page}", str(page))
-        sep = "&" if "?" in self.url else "?"
-        return f"{self.url}{sep}{self.param}={page}"
+        return page_address(self.url, page, self.param)
 
     def read(self, partition: PageRange):
         get = http_transport(retries=self.retries)
@@ -209,6 +216,65 @@ class RestPagesDataSource(DataSource):
         return RestPagesReader(self.options)
 
 
+def followed_pages(transport: Transport | None = None) -> type[DataSource]:
+    """The streaming data source ``followed_pages``: a listing's pages, each once, as they come to hold records.
+
+    Options: ``url`` and ``after_page``, the last page known to be loaded (0 at first).  A page that answers with a status other
+    than 200, or without records, ends what there is for now and is asked for again later, so no page is skipped.
+    """
+    get = transport or http_transport(retries=3)
+
+    class Reader(DataSourceStreamReader):
+        def __init__(self, options: dict):
+            self.url, self.latest = options["url"], int(options.get("after_page", 0))
+
+        def _has_records(self, page: int) -> bool:
+            status, _, body = get(page_address(self.url, page))
+            return status == 200 and bool(data_elements((body or b"").decode("utf-8")))
+
+        def initialOffset(self) -> dict:
+            return {"page": 0}
+
+        def latestOffset(self) -> dict:
+            """The last page in a row that has records, found by steps that double and then halve."""
+            step = 1
+            while self._has_records(self.latest + step):
+                self.latest, step = self.latest + step, 2 * step
+            while step > 1:
+                step //= 2
+                if self._has_records(self.latest + step):
+                    self.latest += step
+            return {"page": self.latest}
+
+        def partitions(self, start: dict, end: dict) -> list[PageRange]:
+            return [PageRange(p, min(p + 7, end["page"])) for p in range(start["page"] + 1, end["page"] + 1, 8)]
+
+        def read(self, partition: PageRange):
+            for page in range(partition.first, partition.last + 1):
+                url = page_address(self.url, page)
+                for wait in (0.1, 1, 5, None):  # later pages were there, so this one will be, too
+                    status, _, body = get(url)
+                    if status == 200:
+                        break
+                    if wait is None:
+                        raise RuntimeError(f"fetch of {url} returned status {status}")
+                    time.sleep(wait)
+                yield page, url, status, (body or b"").decode("utf-8")
+
+    class FollowedPages(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "followed_pages"
+
+        def schema(self) -> str:
+            return "page long, url string, status int, body string"
+
+        def streamReader(self, schema) -> DataSourceStreamReader:
+            return Reader(self.options)
+
+    return FollowedPages
+
+
 def register(spark) -> None:
     """Make ``format("rest_pages")`` available in this session."""
     spark.dataSource.register(RestPagesDataSource)
