@@ -127,8 +127,8 @@ def load_csv_records(spark: SparkSession, path: str, schema: TableSchema, table:
     right = F.size("fields") == len(schema.names)
     reason = F.when(F.col("fields").isNull(), F.lit("malformed")).when(~right, F.lit("fields"))
     texts = [F.when(right, F.try_element_at("fields", F.lit(i + 1))).alias(n) for i, n in enumerate(schema.names)]
-    named = fields.select(F.struct("file_name", "record", reason.alias("reason")).alias("source"), *texts)
+    named = fields.select(F.struct("file_name", "record", reason.alias("reason")).alias("__from"), *texts)
     bound = cast_columns(named, schema)
-    reason = F.coalesce(F.col("source.reason"), F.concat(F.lit("type:"), "violation"))
+    reason = F.coalesce(F.col("__from.reason"), F.concat(F.lit("type:"), "violation"))
     table.append(bound.where(reason.isNull()))
-    rejects.append(bound.where(reason.isNotNull()).select("source.file_name", "source.record", reason.alias("reason")))
+    rejects.append(bound.where(reason.isNotNull()).select("__from.file_name", "__from.record", reason.alias("reason")))
