@@ -16,6 +16,7 @@ Pieces then find their places by their number among those of equal length.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 from zlib import crc32
@@ -32,11 +33,17 @@ from sparkingest.workspace import new_run_dir
 
 #: The split pattern that belongs to the rank file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of white space in a row that the faster encoder is trusted with.
+LONG_BLANK = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
 def _encoder(vocabulary: str, ranks: bytes):
-    """Text to token ids. Texts with a special token's string go to the slower tokenizer, which knows those."""
+    """Text to token ids.
+
+    The slower tokenizer gets texts with a special token's string, which it knows, and with white space so long that the faster one
+    gives up on it.
+    """
     import json
     from base64 import b64decode
 
@@ -50,7 +57,8 @@ def _encoder(vocabulary: str, ranks: bytes):
     slow: list[Tokenizer] = []
 
     def encode(text: str) -> np.ndarray:
-        if any(s in text for s in special):
+        blank = len(text) > LONG_BLANK and any(m.end() - m.start() > LONG_BLANK for m in re.finditer(r"\s+", text))
+        if blank or any(s in text for s in special):
             if not slow:
                 slow.append(Tokenizer.from_str(vocabulary))
             return np.array(slow[0].encode(text, add_special_tokens=False).ids, dtype="<u4")
