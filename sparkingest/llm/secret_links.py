@@ -2,7 +2,8 @@
 
 Assigned secrets, access keys and long hexadecimal strings are reported wherever they occur.  A
 user name, an address or a random-looking string alone says little; it is reported only
-if a part of another kind lies within reach in the same text.  This is an interval join: each
+if a part of another kind lies beside it, within reach in the same text.  What an address itself contains doesn't
+complete it, or every link with a video's number would look like a credential.  This is an interval join: each
 weak part spans its surroundings, cut into cells, and meets other parts in all cells that they touch.  Only
 SQL functions touch the texts.
 """
@@ -77,6 +78,7 @@ def _linked(found: DataFrame, reach: int) -> DataFrame:
         & (F.col("role") != F.col("other_role"))
         & (F.col("other_start") <= F.col("end") + reach)
         & (F.col("other_end") >= F.col("start") - reach)
+        & ((F.col("other_start") >= F.col("end")) | (F.col("other_end") <= F.col("start")))
     )
     met = weak.join(others, near, "left_semi").select("row", "start", "rank", "end").distinct()
     return met.groupBy("row").agg(F.collect_list(F.struct("start", "rank", "end")).alias("linked"))
