@@ -45,7 +45,8 @@ WORDY = frozenset(
 )
 
 _PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_HEADING = re.compile(r"h[1-6]|hgroup")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
@@ -76,6 +77,22 @@ def _left_out(skips: list[_Surrounding], articles: set[tuple[int, ...]], length:
     return out
 
 
+def _telling_words(name: str, named: list[tuple[str, str]], in_article: bool) -> set[str]:
+    """Words in an element's names that may mark it as surroundings.
+
+    Headings say what the article is about, and so do ids within an article, which are often made from headings
+    ("related-work"); there, only an id of one word that means wordy surroundings counts ("comments").
+    """
+    if _HEADING.fullmatch(name):
+        return set()
+    words: set[str] = set()
+    for attribute, value in named:
+        found = {w.lower() for w in _WORD.findall(value)}
+        if attribute != "id" or not in_article or (len(found) == 1 and found <= WORDY):
+            words |= found
+    return words
+
+
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """``(tag path, text, characters in links)`` of each block outside skipped elements, in page order.
 
@@ -132,10 +149,11 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                 open_tags.pop()
             if name == "hr" or piece[3].endswith("/"):
                 continue
-            names = " ".join("".join(m) for m in _NAMES.findall(piece[3])) if piece[3] else ""
-            words = {w.lower() for w in _WORD.findall(names)}
+            named = [(m[0].lower(), "".join(m[1:])) for m in _NAMES.findall(piece[3])] if piece[3] else []
+            names = " ".join(value for _, value in named)
             within, unseen = open_tags[-1][2] if open_tags else (), hidden()
             in_article = any(t[0] in ("article", "main") for t in open_tags)
+            words = _telling_words(name, named, in_article)
             if name in ("article", "main"):
                 if not unseen and (name == "main" or WORDY.isdisjoint(words)):
                     articles.add(within)

@@ -82,6 +82,20 @@ def test_packing_keeps_every_token(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), folder).collect() == []
 
 
+def test_packing_of_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b"]
+    got = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = [r for r in got if r.doc_id == i]
+        assert sum(r.length for r in pieces) == len(ids)
+        assert all(crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32 for r in pieces)
+
+
 @pytest.mark.parametrize("low, high, slack", [(1, 2048, 1.01), (300, 1100, 1.02), (1500, 2048, None), (1, 8, 1.5)])
 def test_plans_place_each_piece_once(low, high, slack):
     lengths = np.random.default_rng(1).integers(low, high + 1, 20_000)
@@ -111,6 +125,15 @@ def test_main_text(spark):
     assert sorted(r.text for r in with_main_text(pages).collect()) == ["", want, want]
 
 
+def test_headings_and_sections_in_an_article_stay_whatever_their_ids():
+    parts = ["Of some length, with marks. It goes on, for a while.", "Related work", "Others did this, too, and at length.", "Social impact", "Search", "How to look for it, in short."]
+    page = (
+        f"<nav id=menu><a href=/>Home</a></nav><article><p>{parts[0]}</p><h2 id='related-work'>{parts[1]}</h2><p>{parts[2]}</p><h2 id='social-impact' class=share>{parts[3]}</h2>"
+        f"<section id=search><h2>{parts[4]}</h2><p>{parts[5]}</p></section><div id=comments><p>I disagree, strongly.</p></div></article>"
+    )
+    assert main_text(page) == "\n\n".join(parts)
+
+
 @pytest.mark.parametrize("wrapper", ["form", "div class='site has-sidebar'", "div class=no-sidebar", "div class='elementor-widget-theme-post-content'", "div class=comments-open"])
 @pytest.mark.parametrize("inner", ["article", "main", "div"])
 def test_article_in_an_element_named_like_its_surroundings(wrapper, inner):
