@@ -26,7 +26,8 @@ ROWS_AT_ONCE = 1000
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity stays under the threshold."""
     model = fit_toxicity(docs, training_labels(spark.read.parquet(f"{tables_dir}/labels.parquet")))
-    return with_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+    kept = docs.withColumnRenamed("toxicity", "__toxicity")  # a column of the caller's
+    return with_toxicity(kept, model).where(F.col("toxicity") < TOXIC_FROM).drop("toxicity").withColumnRenamed("__toxicity", "toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,8 +43,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data and words that reveal it masked."""
-    length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return without_personal_data(docs).withColumn("n_chars", length)
+    masked = without_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
