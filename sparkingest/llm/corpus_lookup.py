@@ -68,7 +68,9 @@ def with_corpus_values(
     least = int(session.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_chunks, n_buckets = max(least, ceil(size / CHUNK_BYTES)), max(least, ceil(size / BUCKET_BYTES))
+    # A chunk's own counts fit 32 bits; those of the whole corpus may not.
     kinds = [np.dtype(np.int64 if f in (np.minimum, np.maximum) else np.uint32) for f in reducers]
+    totals = [np.dtype(np.int64 if f in (np.minimum, np.maximum) else np.uint64) for f in reducers]
     names = [f"v{i}" for i in range(len(reducers))]
 
     def questions(rows: pa.Table) -> pa.Table:
@@ -95,14 +97,14 @@ def with_corpus_values(
         lengths = np.diff(np.append(heads, len(keys)))
         data = {"chunk": rows["chunk"], "bucket": rows["bucket"]}
         first = np.zeros(len(keys), dtype=bool)
-        for i, (name, kind, reducer) in enumerate(zip(names, kinds, reducers, strict=True)):
+        for i, (name, kind, whole, reducer) in enumerate(zip(names, kinds, totals, reducers, strict=True)):
             value = np.concatenate([from_planes(x, kind) for x in rows[name].to_pylist()])[order]
             if i == 0:
                 there = np.flatnonzero(value)
                 group = np.repeat(np.arange(len(heads)), lengths)[there]
                 first[order[there[np.flatnonzero(np.diff(group, prepend=-1))]]] = True
-            total = np.empty(len(keys), dtype=kind)
-            total[order] = np.repeat(reducer.reduceat(value, heads), lengths)
+            total = np.empty(len(keys), dtype=whole)
+            total[order] = np.repeat(reducer.reduceat(value, heads, dtype=whole), lengths)
             data[name] = pa.array([planes(x) for x in np.split(total, ends[:-1])], pa.binary())
         data["first"] = pa.array([np.packbits(x).tobytes() for x in np.split(first, ends[:-1])], pa.binary())
         release_memory()
@@ -113,9 +115,9 @@ def with_corpus_values(
         replies = replies.sort_by("bucket")
         values = [
             np.concatenate([np.empty(0, k), *(from_planes(x, k) for x in replies[n].to_pylist())])
-            for n, k in zip(names, kinds, strict=True)
+            for n, k in zip(names, totals, strict=True)
         ]
-        sizes = [len(x) // kinds[0].itemsize for x in replies[names[0]].to_pylist()]
+        sizes = [len(x) // totals[0].itemsize for x in replies[names[0]].to_pylist()]
         bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(replies["first"].to_pylist(), sizes, strict=True)]
         result = answer(rows, asked, keys, values, np.concatenate([np.empty(0, np.uint8), *bits]).astype(bool))
         release_memory()

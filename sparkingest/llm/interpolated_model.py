@@ -145,7 +145,7 @@ def _gather_counts(docs: DataFrame) -> DataFrame:
         others = [deleted(items) for items in (word, pair, triple)]
         cells, events = np.unique(_cells(others[1], others[0], deleted(context)), return_counts=True)
         edges = zip(np.searchsorted(at, begins), np.searchsorted(at, ends), strict=True)
-        out["tuning_counts"] = [planes(np.concatenate([x[a:b] for x in others]).astype(np.uint32)) if b > a else None for a, b in edges] + [None]
+        out["tuning_counts"] = [planes(np.concatenate([x[a:b] for x in others]).astype(np.uint64)) if b > a else None for a, b in edges] + [None]
         tokens = np.zeros(len(keys), dtype=bool)
         tokens[word] = True
         out["n_distinct"] = [0] * n + [int((tokens & first).sum())]
@@ -194,7 +194,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, tuning: F.Column) -> DataFr
         for rows in batches:
             found = [np.empty(0, np.int64)]
             for starts, counts in zip(rows["n_starts"].to_pylist(), rows["tuning_counts"].to_pylist(), strict=True):
-                word, pair, triple = np.split(from_planes(counts, np.uint32).astype(np.float64), 3)
+                word, pair, triple = np.split(from_planes(counts, np.uint64).astype(np.float64), 3)
                 found.append(_triple_cells(triple, np.concatenate([[0], pair[:-1]]), after_one(word, pair, starts - 1))[1:])
             cells, events = np.unique(np.concatenate(found), return_counts=True)
             yield pa.record_batch([pa.array(cells, pa.int64()), pa.array(events, pa.int64())], ["cells", "events"])
@@ -207,7 +207,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, tuning: F.Column) -> DataFr
         for rows in batches:
             found = []
             for starts, *counts in zip(*(rows[c].to_pylist() for c in ("n_starts", "word_counts", "pair_counts", "triple_counts")), strict=True):
-                word, pair, triple = (from_planes(x, np.uint32).astype(np.float64) for x in counts)
+                word, pair, triple = (from_planes(x, np.uint64).astype(np.float64) for x in counts)
                 context = np.concatenate([[0], pair[:-1]])
                 share = triple_weights[_bucket(context)]
                 mixed = share[:, 0] * triple / np.maximum(context, 1) + share[:, 1] * after_one(word, pair, starts)

@@ -118,3 +118,20 @@ def test_language_model_knows_the_two_words_before(spark):
 @pytest.mark.parametrize("job", [near_duplicate_groups, without_repeated_passages, lambda d: score_texts(d, F.lit(False), F.lit(True))])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counts_beyond_32_bits(spark):
+    """Every chunk claims three billion of one key, as a frequent word of a very large corpus would have."""
+    import numpy as np
+    import pyarrow as pa
+
+    from sparkingest.llm.corpus_lookup import with_corpus_values
+
+    def ask(rows):
+        return None, np.array([7], dtype=np.uint64), [np.array([3_000_000_000])]
+
+    def answer(rows, asked, keys, values, first):
+        return pa.table({"n": pa.array(values[0].astype(np.int64))})
+
+    found = with_corpus_values(spark.createDataFrame(documents(), SCHEMA), ask, [np.add], answer, "n long").collect()
+    assert {r.n for r in found} == {3_000_000_000 * len(found)} and len(found) > 1
