@@ -53,27 +53,37 @@ _MARKS = re.compile(r"[.,;:!?…。、，！？]")
 
 @dataclass
 class _Surrounding:
-    """An element that is skipped unless it holds the article; ``outer`` are the numbers of such elements around it."""
+    """An element that is skipped unless it holds the article; ``outer`` is the number of the next such element around it, or -1.
 
-    outer: tuple[int, ...]
+    ``articles`` tells whether articles stand in it, ``beside`` whether one has it as the innermost such element.
+    """
+
+    outer: int
     wordy: bool
     hidden: bool
     articles: bool = False
+    beside: bool = False
     length: int = 0
 
 
-def _left_out(skips: list[_Surrounding], articles: set[tuple[int, ...]], length: int) -> set[int]:
-    """Numbers of the elements to skip: all but those that hold the page's articles or most of its punctuated text.
+def _left_out(skips: list[_Surrounding], article_outside: bool, length: int) -> list[bool]:
+    """Whether to skip what stands in each element: all but those that hold the page's articles or most of its punctuated text.
 
-    ``articles`` has the skipped elements around each article.  One that stands outside an element is what
-    the element surrounds, so articles inside, such as comments and teasers, don't count then.
+    An article that stands outside an element is what the element surrounds, so articles inside, such as comments
+    and teasers, don't count then.  Outer elements have smaller numbers, so each is settled in one pass inwards or outwards.
     """
-    out = set()
-    for i, skip in enumerate(skips):
-        outside = any(skip.outer[:n] in articles for n in range(len(skip.outer) + 1))
+    for skip in reversed(skips):
+        if skip.outer >= 0:
+            skips[skip.outer].length += skip.length
+            skips[skip.outer].articles |= skip.articles
+    out: list[bool] = []
+    outside: list[bool] = []
+    for skip in skips:
+        around = skip.outer >= 0
+        outside.append(article_outside or (around and (outside[skip.outer] or skips[skip.outer].beside)))
         most = skip.length > (0.9 if skip.wordy else 0.5) * length
-        if skip.hidden or not (most or (skip.articles and not outside)):
-            out.add(i)
+        kept = not skip.hidden and (most or (skip.articles and not outside[-1]))
+        out.append(not kept or (around and out[skip.outer]))
     return out
 
 
@@ -93,31 +103,59 @@ def _telling_words(name: str, named: list[tuple[str, str]], in_article: bool) ->
     return words
 
 
-def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """``(tag path, text, characters in links)`` of each block outside skipped elements, in page order.
+class TagPaths:
+    """The different tag paths of a page, each a number: one more step from the path of its parent, whose number is smaller."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.parents: list[int] = []
+        self.steps: list[str] = []
+
+    def number(self, parent: int, step: str) -> int:
+        known = self.numbers.setdefault((parent, step), len(self.parents))
+        if known == len(self.parents):
+            self.parents.append(parent)
+            self.steps.append(step)
+        return known
+
+
+def page_blocks(html: str) -> tuple[TagPaths, list[tuple[int, str, int]]]:
+    """The tag paths, and ``(path, text, characters in links)`` of each block outside skipped elements, in page order.
 
     References are decoded and white space becomes single spaces.  Unclosed elements end
-    with their parent, and a page that breaks off within a tag ends there.
+    with their parent, and a page that breaks off within a tag ends there.  The time taken doesn't depend on how deep elements nest.
     """
-    blocks: list[tuple[tuple[str, ...], str, int, tuple[int, ...]]] = []
-    open_tags: list[tuple[str, str, tuple[int, ...]]] = []  # name, step of the path, numbers of the surroundings it is in
+    paths = TagPaths()
+    blocks: list[tuple[int, str, int, int]] = []
+    open_tags: list[tuple[str, int, int]] = []  # name, path, number of the innermost surrounding it is in
+    n_open: dict[str, int] = defaultdict(int)
     skips: list[_Surrounding] = []
-    articles: set[tuple[int, ...]] = set()
+    article_outside = False
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
+    def innermost() -> tuple[int, int]:
+        return open_tags[-1][1:] if open_tags else (-1, -1)
+
     def hidden() -> bool:
-        return bool(open_tags and open_tags[-1][2]) and skips[open_tags[-1][2][-1]].hidden
+        within = innermost()[1]
+        return within >= 0 and skips[within].hidden
 
     def close_block() -> None:
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append((tuple(t[1] for t in open_tags), text, linked, open_tags[-1][2] if open_tags else ()))
+                path, within = innermost()
+                blocks.append((path, text, linked, within))
             parts.clear()
         linked = 0
 
+    def close_element() -> str:
+        name = open_tags.pop()[0]
+        n_open[name] -= 1
+        return name
+
     def add(text: str) -> None:
         nonlocal linked
         if text and not hidden():
@@ -141,44 +179,56 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             close_block()
             in_link = False
             if piece[1]:
-                depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-                if depth is not None:
-                    del open_tags[depth:]
+                while n_open[name] and close_element() != name:
+                    pass
                 continue
             if open_tags and (open_tags[-1][0] in CLOSED_BY_NEXT.get(name, ()) or open_tags[-1][0] == "p"):
-                open_tags.pop()
+                close_element()
             if name == "hr" or piece[3].endswith("/"):
                 continue
             named = [(m[0].lower(), "".join(m[1:])) for m in _NAMES.findall(piece[3])] if piece[3] else []
             names = " ".join(value for _, value in named)
-            within, unseen = open_tags[-1][2] if open_tags else (), hidden()
-            in_article = any(t[0] in ("article", "main") for t in open_tags)
+            (path, within), unseen = innermost(), hidden()
+            in_article = n_open["article"] + n_open["main"] > 0
             words = _telling_words(name, named, in_article)
             if name in ("article", "main"):
                 if not unseen and (name == "main" or WORDY.isdisjoint(words)):
-                    articles.add(within)
-                    for i in within:
-                        skips[i].articles = True
+                    if within >= 0:
+                        skips[within].articles = skips[within].beside = True
+                    else:
+                        article_outside = True
             elif name in SKIPPED or (name == "header" and not in_article) or (name not in ("html", "body") and not SURROUNDINGS.isdisjoint(words)):
                 skips.append(_Surrounding(within, name in WORDY or not WORDY.isdisjoint(words), unseen or name in HIDDEN))
-                within = (*within, len(skips) - 1)
-            open_tags.append((name, f"{name}.{re.sub(r'[0-9]+', '', names)}" if names else name, within))
+                within = len(skips) - 1
+            open_tags.append((name, paths.number(path, f"{name}.{re.sub(r'[0-9]+', '', names)}" if names else name), within))
+            n_open[name] += 1
     add(html[at:])
     close_block()
     length = 0
     for _, text, _, within in blocks if skips else ():
         if _MARKS.search(text):
             length += len(text)
-            for i in within:
-                skips[i].length += len(text)
-    out = _left_out(skips, articles, length)
-    return [(path, text, linked) for path, text, linked, within in blocks if out.isdisjoint(within)]
+            if within >= 0:
+                skips[within].length += len(text)
+    out = _left_out(skips, article_outside, length)
+    return paths, [(path, text, linked) for path, text, linked, within in blocks if within < 0 or not out[within]]
+
+
+def _homes(paths: TagPaths, content: set[int]) -> set[int]:
+    """The elements that content paths belong to: the outermost article around each, or else the parent."""
+    homes: list[int] = []
+    in_article: list[bool] = []
+    for path, parent in enumerate(paths.parents):
+        around = parent >= 0 and in_article[parent]
+        in_article.append(around or paths.steps[path].partition(".")[0] in ("article", "main"))
+        homes.append(homes[parent] if around else path if in_article[path] or parent < 0 else parent)
+    return {homes[path] if path >= 0 else path for path in content}
 
 
 def main_text(html: str | None, share: float = 0.2) -> str:
     """The article of a page: its blocks joined by blank lines, or an empty text if there is none."""
-    blocks = page_blocks(html or "")
-    totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    paths, blocks = page_blocks(html or "")
+    totals: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, text, linked in blocks:
         total = totals[path]
         total[0] += 1
@@ -189,18 +239,19 @@ def main_text(html: str | None, share: float = 0.2) -> str:
     if not blocks:
         return ""
     ratios = [(totals[p][1] / totals[p][0], 1 + totals[p][2] / totals[p][0]) for p, _, _ in blocks]
-    best: dict[tuple[str, ...], float] = defaultdict(float)
+    best: dict[int, float] = defaultdict(float)
     for i, (path, _, _) in enumerate(blocks):
         near = ratios[max(0, i - 1) : i + 2] + [ratios[i]] * 2
         length, marks = (sum(r[k] for r in near) / len(near) for k in (0, 1))
         best[path] = max(best[path], length * marks * totals[path][1])
     top = max(best.values())
     content = {path for path, score in best.items() if score >= share * top}
-    homes = set()
-    for path in content:
-        outer = next((i for i, step in enumerate(path) if step.partition(".")[0] in ("article", "main")), None)
-        homes.add(path[: outer + 1] if outer is not None else path[:-1] if len(path) > 1 else path)
-    return "\n\n".join(text for path, text, _ in blocks if path in content or any(path[: len(h)] == h for h in homes))
+    homes = _homes(paths, content)
+    everywhere = -1 in homes  # text outside all elements is content, and so is what stands beside it
+    inside: list[bool] = []
+    for path, parent in enumerate(paths.parents):
+        inside.append(everywhere or path in homes or (parent >= 0 and inside[parent]))
+    return "\n\n".join(text for path, text, _ in blocks if path in content or (path >= 0 and inside[path]))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

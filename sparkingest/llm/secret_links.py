@@ -29,13 +29,16 @@ WEAK = (
 ORDER = [kind for kind, *_ in STRONG + WEAK]
 #: The part that a kind plays in a credential; only different roles complete each other.
 ROLE = {"assign": "secret", "hex": "secret", "random": "secret", "access": "identifier", "user": "identifier", "endpoint": "endpoint"}
+#: Matches that are walked together.
+GROUP = 256
 NO_SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
 def _spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
     """Code-point spans of the leftmost non-overlapping matches whose value is long enough.
 
-    The text splits at the matches, so a match starts after all earlier pieces and matches.
+    The text splits at the matches, so a match starts after all earlier pieces and matches.  Matches are walked in groups whose
+    spans then move to their place, since each step copies the spans before it.
     """
     rule = F.lit(pattern)
     found = F.arrays_zip(
@@ -44,16 +47,29 @@ def _spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Col
         F.regexp_extract_all(text, rule, F.lit(group)).alias("value"),
     )
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.char_length(x["gap"])
-        end = start + F.coalesce(F.char_length(x["match"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
-        long_enough = F.coalesce(F.char_length(x["value"]) >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def walk(matches: Column) -> Column:
+        def step(state: Column, x: Column) -> Column:
+            start = state["at"] + F.char_length(x["gap"])
+            end = start + F.coalesce(F.char_length(x["match"]), F.lit(0))
+            span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
+            long_enough = F.coalesce(F.char_length(x["value"]) >= least, F.lit(False))
+            return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+
+        return F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)
+
+    def in_groups(matches: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(GROUP)), lambda first: walk(F.slice(matches, first, GROUP)))
+
+    def moved(groups: Column) -> Column:
+        starts = F.aggregate(groups, F.array(F.lit(0)), lambda all_, g: F.concat(all_, F.array(F.element_at(all_, -1) + g["at"])))
+        return F.flatten(F.zip_with(groups, starts, lambda g, by: F.transform(
+            F.coalesce(g["spans"], empty), lambda s: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"))
+        )))
 
     empty = F.array().cast(NO_SPANS)
-    walked = F.aggregate(found, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)["spans"]
-    return F.when(text.rlike(pattern), walked).otherwise(empty)
+    # Arrays of one element give a value a name, so that it isn't worked out again for every group.
+    spans = F.transform(F.transform(F.array(found), in_groups), moved)[0]
+    return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
 def _written(spans: Column) -> Column:
@@ -62,23 +78,36 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
 
 
+def _cells(first: Column, last: Column, reach: int) -> Column:
+    """The stretches of ``reach`` characters from one position to another."""
+    return F.explode(F.sequence(F.floor(F.greatest(first, F.lit(0)) / reach), F.floor(last / reach)))
+
+
 def _linked(found: DataFrame, reach: int) -> DataFrame:
-    """Per ``row``, the weak spans that lie within ``reach`` characters of a part with another role."""
+    """Per ``row``, the weak spans that overlap no strong one and lie within ``reach`` characters of a part with another role."""
+    several = found.where((F.size("weak") > 0) & (F.size("strong") + F.size("weak") > 1))
+    strong = several.select("row", F.inline("strong"))
+    covers = strong.select(
+        F.col("row").alias("other_row"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
+        _cells(F.col("start"), F.col("end"), reach).alias("other_cell"),
+    )
+    same_cell = (F.col("row") == F.col("other_row")) & (F.col("cell") == F.col("other_cell"))
+    overlap = (F.col("other_start") < F.col("end")) & (F.col("start") < F.col("other_end"))
+    every_weak = several.select("row", F.inline("weak"))
+    covered = every_weak.withColumn("cell", _cells(F.col("start"), F.col("end"), reach)).join(covers, same_cell & overlap, "left_semi")
+    parts = every_weak.join(covered.select("row", "start", "rank").distinct(), ["row", "start", "rank"], "left_anti")
     role = F.get(F.array(*[F.lit(ROLE[k]) for k in ORDER]), F.col("rank"))
-    several = found.where(F.size("weak") > 0).select("row", F.col("weak"), F.concat("strong", "weak").alias("every"))
-    weak = several.select("row", F.inline("weak")).withColumn("role", role)
-    weak = weak.withColumn("cell", F.explode(F.sequence(F.floor((F.greatest(F.col("start") - reach, F.lit(0))) / reach), F.floor((F.col("end") + reach) / reach))))
-    others = several.select("row", F.inline("every")).withColumn("role", role).select(
-        F.col("row").alias("other_row"), F.col("start").alias("other_start"), F.col("end").alias("other_end"), F.col("role").alias("other_role"),
-        F.explode(F.sequence(F.floor(F.col("start") / reach), F.floor(F.col("end") / reach))).alias("other_cell"),
+    weak = parts.select("row", "start", "rank", "end", role.alias("role"), _cells(F.col("start") - reach, F.col("end") + reach, reach).alias("cell"))
+    others = strong.unionByName(parts).select(
+        F.col("row").alias("other_row"), F.col("start").alias("other_start"), F.col("end").alias("other_end"), role.alias("other_role"),
+        _cells(F.col("start"), F.col("end"), reach).alias("other_cell"),
     )
     near = (
-        (F.col("row") == F.col("other_row"))
-        & (F.col("cell") == F.col("other_cell"))
+        same_cell
         & (F.col("role") != F.col("other_role"))
         & (F.col("other_start") <= F.col("end") + reach)
         & (F.col("other_end") >= F.col("start") - reach)
-        & ((F.col("other_start") >= F.col("end")) | (F.col("other_end") <= F.col("start")))
+        & ~overlap
     )
     met = weak.join(others, near, "left_semi").select("row", "start", "rank", "end").distinct()
     return met.groupBy("row").agg(F.collect_list(F.struct("start", "rank", "end")).alias("linked"))
@@ -97,8 +126,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     strong = F.concat(*[_spans(text, i, *rule[1:]) for i, rule in enumerate(STRONG)])
     weak = F.concat(*[_spans(text, len(STRONG) + i, *rule[1:]) for i, rule in enumerate(WEAK)])
     found = docs.select("doc_id", F.array_sort(strong).alias("strong"), weak.alias("weak"))
-    apart = F.filter("weak", lambda w: ~F.exists("strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    found.withColumn("weak", apart).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     found = session.read.parquet(path)  # from here on, row numbers are fixed
     linked = found.join(_linked(found, reach), "row", "left")
     return linked.select("doc_id", "strong", F.coalesce("linked", F.array().cast(NO_SPANS)).alias("linked"))
