@@ -121,7 +121,7 @@ def fetch_responses(
     """Fetch every address in ``addresses[url_col]`` on executors.
 
     Addresses are dealt out evenly over all cores, however few partitions they come in, and
-    each response is handed on as it arrives.  Output: the ``keep`` columns, ``url``, ``status``, ``content_type``,
+    responses are handed on every few megabytes.  Output: the ``keep`` columns, ``url``, ``status``, ``content_type``,
     ``body`` and ``n_bytes`` (UTF-8 length of the body).
     """
     keep = keep or []
@@ -133,21 +133,20 @@ def fetch_responses(
     def fetch(batches):
         import pandas as pd
 
+        names = ["url", "status", "content_type", "body", "n_bytes"]
         for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                url = rec[url_col]
+            first, size, answers = 0, 0, []
+            for i, url in enumerate(pdf[url_col].tolist(), 1):
                 status, content_type, body = get(url)
                 if strict and status != 200:
                     raise RuntimeError(f"fetch of {url} returned status {status}")
-                row = {k: rec[k] for k in keep}
-                row.update(
-                    url=url,
-                    status=status,
-                    content_type=content_type,
-                    body=None if body is None else body.decode("utf-8"),
-                    n_bytes=None if body is None else len(body),
-                )
-                yield pd.DataFrame([row], columns=keep + ["url", "status", "content_type", "body", "n_bytes"])
+                text, n_bytes = (None, None) if body is None else (body.decode("utf-8"), len(body))
+                answers.append((url, status, content_type, text, n_bytes))
+                size += n_bytes or 0
+                if size >= 4 << 20 or i == len(pdf):
+                    kept = pdf[keep].iloc[first:i].reset_index(drop=True)
+                    yield pd.concat([kept, pd.DataFrame(answers, columns=names, dtype=object)], axis=1)
+                    first, size, answers = i, 0, []
 
     tasks = max(addresses.sparkSession.sparkContext.defaultParallelism, addresses.rdd.getNumPartitions())
     return addresses.select(*keep, url_col).repartition(tasks).mapInPandas(fetch, out_schema)
