@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,9 +105,12 @@ def follow_users(spark: SparkSession, tables_dir: str, entry_name: str = "users_
     def write(batch: DataFrame, batch_id: int) -> None:
         pages.write_batch(batch_id, batch)  # fetched once, read several times
         landed = spark.read.schema(PAGE_SCHEMA).parquet(f"{pages.path}/batch_id={batch_id}").withColumn("response_id", F.col("page"))
-        checked = checked_records(landed, schema)
-        table.write_batch(batch_id, checked.where("violation is null"))
-        rejects.write_batch(batch_id, quarantine_rows(landed, checked))
+        checked = checked_records(landed, schema).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.write_batch(batch_id, checked.where("violation is null"))
+            rejects.write_batch(batch_id, quarantine_rows(landed, checked))
+        finally:
+            checked.unpersist()
 
     spark.dataSource.register(followed_pages(transport))
     stream = spark.readStream.format("followed_pages").option("url", source_address(spark, tables_dir)).option("after_page", last).load()

@@ -246,7 +246,9 @@ def followed_pages(transport: Transport | None = None) -> type[DataSource]:
             return {"page": self.latest}
 
         def partitions(self, start: dict, end: dict) -> list[PageRange]:
-            return [PageRange(p, min(p + 7, end["page"])) for p in range(start["page"] + 1, end["page"] + 1, 8)]
+            """Ranges of 8 pages; of up to 256 where there are many, as starting a task takes longer than fetching a few pages."""
+            size = min(256, max(8, (end["page"] - start["page"]) // 64))
+            return [PageRange(p, min(p + size - 1, end["page"])) for p in range(start["page"] + 1, end["page"] + 1, size)]
 
         def read(self, partition: PageRange):
             for page in range(partition.first, partition.last + 1):

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from sparkingest.sources.rest import fetch_responses, http_transport, recorded_transport
+from sparkingest.sources.rest import fetch_responses, followed_pages, http_transport, recorded_transport
 
 
 def record(folder: str, name: str, status: int, body: str | None) -> str:
@@ -106,3 +106,11 @@ def test_rest_pages_data_source(spark):
     rows = df.collect()
     assert sorted(json.loads(r.body)["data"][0]["id"] for r in rows) == list(range(1, 20))
     assert all(r.status == 200 and r.n_bytes == len(r.body.encode("utf-8")) for r in rows)
+
+
+def test_many_followed_pages_are_dealt_to_few_tasks():
+    reader = followed_pages()({"url": "file:///none"}).streamReader(None)
+    ranges = reader.partitions({"page": 3}, {"page": 100_000})
+    assert len(ranges) < 1000
+    assert [p for r in ranges for p in range(r.first, r.last + 1)] == list(range(4, 100_001))
+    assert [(r.first, r.last) for r in reader.partitions({"page": 0}, {"page": 10})] == [(1, 8), (9, 10)]
