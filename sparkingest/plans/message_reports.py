@@ -219,7 +219,10 @@ def status_asof_message(spark: SparkSession, tables_dir: str) -> DataFrame:
         "message_id",
         F.lit(None).cast(versions.schema["version"].dataType).alias("version"),
     )
-    merged = versions.unionByName(msgs)
+    # Landed, so that the JSON texts are parsed once, though both sides of the join below read the rows.
+    landed = new_run_dir(spark, "status_asof_message")
+    versions.unionByName(msgs).write.parquet(landed)
+    merged = spark.read.parquet(landed)
     day = floor_to(F.col("t"), MICROS_PER_DAY)
     order = [F.col("t"), F.col("side"), F.col("version")]
     asof = prefix_max(merged, ["id"], day, order, F.col("version"), "asof")

@@ -240,3 +240,9 @@ def test_latency_percentiles_within_rank_bounds(spark):
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-6]
             assert ranks and any(abs(k - q * n) <= 0.01 * n for k in ranks)
+
+
+def test_status_asof_message_parses_texts_once(spark):
+    """The lookup reads the messages and versions twice, but from rows that are parsed already."""
+    asof = message_reports.status_asof_message(spark, data_dir("sf0.001"))
+    assert "parse_json" not in asof._jdf.queryExecution().toString()
