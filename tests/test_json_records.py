@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sparkingest.functions.json_values import is_object, json_kind
 from sparkingest.functions.schema_docs import TableSchema
 from sparkingest.operators.messages import apply_hook, increment_k_hook, unwrap
 from sparkingest.operators.records import checked_records
@@ -124,3 +125,10 @@ def test_nullable_fields(spark):
         (4, None, "name:wrong_kind"),
         (None, "e", "id:missing_field"),
     ]
+
+
+def test_objects_are_told_apart_without_describing_them(spark):
+    kinds = {'{"a":{"b":[1]}}': "object", "{}": "object", "[{}]": "array", '"{}"': "string", "1": "number", "true": "boolean", "null": "null", "{": None}
+    parsed = spark.createDataFrame([(k,) for k in kinds], "text string").select("text", F.try_parse_json("text").alias("v"))
+    got = parsed.select("text", json_kind(F.col("v")).alias("kind"), is_object(F.col("v")).alias("is_object")).collect()
+    assert {r.text: (r.kind, r.is_object) for r in got} == {k: (v, v == "object") for k, v in kinds.items()}
