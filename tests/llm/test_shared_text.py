@@ -115,6 +115,31 @@ def test_language_model_knows_the_two_words_before(spark):
     assert got[100] > got[101] + 20
 
 
+def test_language_model_with_one_id_for_all(spark):
+    """Ids don't tell documents apart: with the same id everywhere, each still gets its own score."""
+    docs = spark.createDataFrame([(i, r[1]) for i, r in enumerate(documents())], "n long, text string")
+    own, shared = (score_texts(docs.withColumn("doc_id", c), F.col("n") % 4 == 1, F.col("n") % 4 == 2).collect() for c in (F.col("n"), F.lit(1)))
+    own, shared = (sorted((r.held_out, r.n_tokens, r.n_known, r.score) for r in rows) for rows in (own, shared))
+    assert [r[:3] for r in own] == [r[:3] for r in shared]
+    assert [r[3] for r in own] == pytest.approx([r[3] for r in shared])
+
+
+def test_language_model_asks_for_few_keys_at_once(spark, docs, monkeypatch):
+    """Words, pairs and triples of a chunk together wouldn't fit the memory and disks of a large corpus."""
+    import pyarrow as pa
+
+    from sparkingest.llm import interpolated_model
+
+    asks, lookup = [], interpolated_model.with_corpus_values
+    monkeypatch.setattr(interpolated_model, "with_corpus_values", lambda docs, ask, *rest: asks.append(ask) or lookup(docs, ask, *rest))
+    settings = spark.conf.getAll
+    score_texts(docs, F.lit(False), F.col("doc_id") % 4 == 2)
+    assert spark.conf.getAll == settings
+    rows = pa.table({"doc_id": [1], "text": [" ".join(f"w{i}" for i in range(999))], "row": [1], "train": [True], "tune": [False]})
+    n_keys = [len(ask(rows)[1]) for ask in asks]
+    assert sum(n_keys) == 3 * 1000 + 1 and max(n_keys) <= 2 * 1000 + 1
+
+
 @pytest.mark.parametrize("job", [near_duplicate_groups, without_repeated_passages, lambda d: score_texts(d, F.lit(False), F.lit(True))])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
