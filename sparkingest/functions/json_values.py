stream_user_events_load: share repeated parts of the JSON checks

Symptom: stream_user_events_load spent nearly all its time parsing and checking messages: 51 task seconds in that one stage over 940,483 deliveries.
Evidence: Spark shares repeated parts of an expression in a projection, but not inside explode, where every checked value was computed; the envelope check also made a method of 8577 bytes, which the JVM interprets instead of compiling.
Fix: Values are computed in a projection below the explode, and a message's data and attributes are taken out of it once and tested in steps of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 854 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5164 -> 3139 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 22.83 -> 22.83 GB, longest task 53 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1170 -> 807 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 62 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,8 +5,8 @@ stays in the JVM and inside whole-stage code generation.  Text is parsed once
 with ``try_parse_json``; invalid JSON (single quotes, unquoted names,
 truncation, duplicate keys) becomes SQL NULL instead of failing the job.
 
-The helpers inspect their argument several times; code generation evaluates
-repeated subexpressions once per row.  Pass them cheap columns -- a column
+The helpers inspect their argument several times; a projection evaluates
+repeated subexpressions once per row, a generator doesn't.  Pass them cheap columns -- a column
 reference or a field of one -- and materialize expensive values (a parsed
 document) first with ``evaluate_once``, so expression trees stay small and a
 filter pushed down by the optimizer cannot repeat the parse.
@@ -45,9 +45,11 @@ def evaluate_once(df, value: Column, name: str):
     definitions, so a filter on a field of an expensive struct (a parsed
     document, say) would recompute it.  Producing the value through a
     one-element ``explode`` (a generator) stops that: filters on its output
-    stay above it.
+    stay above it.  The value is computed in a projection below the generator,
+    where Spark shares the repeated parts of an expression.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    computed = df.withColumn("__value", value)
+    return computed.select("*", F.explode(F.array("__value")).alias(name)).drop("__value")
 
 
 # First three letters of schema_of_variant's type names -> JSON kind.  The

@@ -39,18 +39,21 @@ def unwrap(df: DataFrame, message_col: str = "message") -> DataFrame:
     ``'null_document'`` for the JSON literal null; those rows have NULL
     ``is_envelope``, ``payload`` and ``payload_kind``.  The text is parsed
     once, and each step is materialized before the next uses it, so every
-    expression stays small enough for code generation.
+    expression stays small enough for code generation, and every generated
+    method small enough to be compiled to machine code.
     """
     parsed = evaluate_once(df, parse_json(F.col(message_col)), "doc")
     d = F.col("doc")
     kind = json_kind(d)
     error = F.when(d.isNull(), F.lit(MALFORMED)).when(kind == "null", F.lit(NULL_DOCUMENT))
-    envelope = (kind == "object") & js_truthy(get_field(d, "data")) & js_truthy(get_field(d, "attributes"))
-    flagged = evaluate_once(
-        parsed, F.struct(error.alias("error"), F.when(error.isNull(), envelope).alias("is_envelope")), "__e"
-    ).select("*", "__e.*").drop("__e")
-    payload = F.when(F.col("is_envelope"), get_field(d, "data")).when(F.col("error").isNull(), d)
-    with_payload = evaluate_once(flagged, payload, "payload")
+    members = [get_field(d, name).alias(name) for name in ("data", "attributes")]
+    parts = evaluate_once(parsed, F.struct(error.alias("error"), (kind == "object").alias("is_object"), *members), "__e")
+    with_data = evaluate_once(parts, js_truthy(F.col("__e.data")), "__has_data")
+    with_both = evaluate_once(with_data, F.col("__has_data") & js_truthy(F.col("__e.attributes")), "__has_both")
+    envelope = F.when(F.col("__e.error").isNull(), F.col("__e.is_object") & F.col("__has_both"))
+    flagged = with_both.select("*", F.col("__e.error").alias("error"), envelope.alias("is_envelope"))
+    payload = F.when(F.col("is_envelope"), F.col("__e.data")).when(F.col("error").isNull(), d)
+    with_payload = evaluate_once(flagged, payload, "payload").drop("__e", "__has_data", "__has_both")
     return with_payload.withColumn("payload_kind", json_kind(F.col("payload")))
 
 

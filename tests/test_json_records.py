@@ -65,6 +65,12 @@ MESSAGES = [
     ("null", None, None, "null_document"),
     ("{bad", None, None, "malformed"),
     ("[1,2]", False, "array", None),
+    ('{"data":{"k":1},"attributes":0}', False, "object", None),
+    ('{"data":false,"attributes":{}}', False, "object", None),
+    ('{"data":"0","attributes":0.5}', True, "string", None),
+    ('{"Data":1,"attributes":{}}', False, "object", None),
+    ('"data"', False, "string", None),
+    (None, None, None, "malformed"),
 ]
 
 

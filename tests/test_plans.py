@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from sparkingest.operators.csv_lines import bind_raw, matching_files
 from sparkingest.operators.records import checked_records
 from sparkingest.plans.csv_loads import prepared_lines
 from sparkingest.plans.inputs import read_table, table_schema
+from sparkingest.streaming.message_streams import user_event_rows
 from tests.conftest import data_dir
 
 
@@ -39,3 +41,12 @@ def test_rest_load_plan_pushes_filters_to_the_scan(spark):
     plan = plan_of(checked)
     assert "Exchange" not in plan and "EvalPython" not in plan
     assert "EqualTo(source_name,users_main)" in plan and "EqualTo(status,200)" in plan
+
+
+def test_event_checks_are_small_enough_to_be_compiled(spark):
+    """The JVM only interprets methods of more than 8000 bytes, row after row."""
+    d = data_dir("sf0.01")
+    events = user_event_rows(read_table(spark, d, "messages"), table_schema(spark, d, "USER_EVENTS"))
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(events._jdf.queryExecution().executedPlan())
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
