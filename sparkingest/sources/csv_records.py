load_csv_multiline: split every CSV record into its fields once

Symptom: load_csv_multiline spent most of its CPU time in the tasks that split records into fields.
Evidence: The plan of one load held the field extraction 53 times and the check of the record's form about 70 times, since the filter on rejected records and every column repeated them.
Fix: A record's line and its fields are each computed once, before columns and filters use them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2348 -> 626 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 10.90 GB, longest task 83 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 14569 -> 2417 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 82.73 -> 66.28 GB, longest task 107 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 736 -> 356 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.15 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkingest.functions.csv_fields import quote_count, split_standard, standard_is_wellformed, strip_cr
+from sparkingest.functions.json_values import evaluate_once
 from sparkingest.functions.schema_docs import TableSchema
 from sparkingest.operators.conform import cast_columns
 from sparkingest.operators.sinks import ParquetTable
@@ -121,9 +122,9 @@ def load_csv_records(spark: SparkSession, path: str, schema: TableSchema, table:
     Nothing between two commas is a null, ``""`` an empty text.  Records that aren't well-formed, have another number of fields
     than ``schema``, or a value that doesn't fit its type go to ``rejects`` with their text and the reason.
     """
-    records = csv_records(spark, path).withColumn("line", strip_cr(F.col("record")))
+    records = evaluate_once(csv_records(spark, path), strip_cr(F.col("record")), "line")
     formed = F.col("closed") & standard_is_wellformed(F.col("line"))
-    fields = records.withColumn("fields", F.when(formed, split_standard(F.col("line"))))
+    fields = evaluate_once(records, F.when(formed, split_standard(F.col("line"))), "fields")
     right = F.size("fields") == len(schema.names)
     reason = F.when(F.col("fields").isNull(), F.lit("malformed")).when(~right, F.lit("fields"))
     texts = [F.when(right, F.try_element_at("fields", F.lit(i + 1))).alias(n) for i, n in enumerate(schema.names)]

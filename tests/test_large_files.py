@@ -65,3 +65,18 @@ def test_records_equal_the_csv_module(spark, blocks, tmp_path):
     (tmp_path / "a.csv").write_text(out.getvalue(), newline="")
     got = [next(csv.reader(io.StringIO(r.record, newline=""))) for r in csv_records(spark, str(tmp_path)).collect()]
     assert sorted(got) == sorted(rows)
+
+
+class PlanOnly:
+    """Stands for a table and keeps the plan of what would be appended."""
+
+    def append(self, rows):
+        self.plan = rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_are_split_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"1","x\ny","2"\n')
+    schema = TableSchema("T", (("id", "INTEGER", "bigint"), ("text", "STRING", "string"), ("n", "INTEGER", "bigint")))
+    table, rejects = PlanOnly(), PlanOnly()
+    load_csv_records(spark, str(tmp_path), schema, table, rejects)
+    assert [t.plan.count("regexp_extract_all") for t in (table, rejects)] == [1, 1]
