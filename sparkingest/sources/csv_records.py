load_csv_multiline: write records and rejects from one pass

Symptom: load_csv_multiline read and checked all its files a second time only to find the few rejected records.
Evidence: Over 0.10 GB of documents it read 3,254,433 rows for 51,282 records, and the stages that read the files ran once for the table and again for the rejects.
Fix: The checked records are kept on disk until both tables are written, then dropped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2348 -> 626 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 10.90 GB, longest task 83 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 14569 -> 2417 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 82.73 -> 66.28 GB, longest task 107 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 736 -> 356 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.15 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,5 +132,11 @@ def load_csv_records(spark: SparkSession, path: str, schema: TableSchema, table:
     named = fields.select(F.struct("file_name", "record", reason.alias("reason")).alias("__from"), *texts)
     bound = cast_columns(named, schema)
     reason = F.coalesce(F.col("__from.reason"), F.concat(F.lit("type:"), "violation"))
-    table.append(bound.where(reason.isNull()))
-    rejects.append(bound.where(reason.isNotNull()).select("__from.file_name", "__from.record", reason.alias("reason")))
+    rejected = F.when(reason.isNotNull(), F.struct("__from.file_name", "__from.record", reason.alias("reason")))
+    # Both tables are written from one pass over the files.  The checked records wait on disk, so they take no memory.
+    checked = bound.withColumn("__rejected", rejected).drop("__from", "violation").persist(StorageLevel.DISK_ONLY)
+    try:
+        table.append(checked.where(F.col("__rejected").isNull()))
+        rejects.append(checked.where(F.col("__rejected").isNotNull()).select("__rejected.*"))
+    finally:
+        checked.unpersist()

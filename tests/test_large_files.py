@@ -80,3 +80,4 @@ def test_records_are_split_once(spark, tmp_path):
     table, rejects = PlanOnly(), PlanOnly()
     load_csv_records(spark, str(tmp_path), schema, table, rejects)
     assert [t.plan.count("regexp_extract_all") for t in (table, rejects)] == [1, 1]
+    assert all("InMemoryRelation" in t.plan for t in (table, rejects)), "both are written from one pass over the files"
